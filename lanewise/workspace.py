@@ -61,7 +61,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> str:
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a folder (creating the destination's parent)."""
+    fs, src = _fs(spark, source)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(destination)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not move {source} to {destination}")
+
+
+def swap_in(spark: SparkSession, staged: str, target: str, aside: str | None = None) -> str:
     """Put the folder ``staged`` at ``target`` by renames.
 
     The previous content of ``target`` is moved aside (and kept) first; if the
@@ -70,8 +79,9 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> str:
     """
     fs, target_path = _fs(spark, target)
     jvm = spark.sparkContext._jvm
-    kept = f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
+    kept = aside or f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
     kept_path = jvm.org.apache.hadoop.fs.Path(kept)
+    fs.mkdirs(kept_path.getParent())
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     had_target = fs.exists(target_path)
     if had_target and not fs.rename(target_path, kept_path):
