@@ -65,3 +65,22 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+
+
+def drain(query: StreamingQuery, timeout_s: float = 900.0, poll_s: float = 0.2) -> None:
+    """Stop an interval-triggered query once its first trigger of this run has completed.
+
+    Without a file limit per trigger, that trigger takes every file that had
+    landed when the query started, so the backlog is processed; later data
+    waits for the next run.
+    """
+    import time
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline and query.exception() is None:
+        if query.recentProgress and not query.status.get("isTriggerActive", False):
+            break
+        time.sleep(poll_s)
+    query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
