@@ -59,6 +59,76 @@ SELECT Education_Level, Line_Number, Industry FROM employment WHERE Industry = '
 
 SCAN_EMPLOYMENT_SQL = "SELECT * FROM employment"
 
+_COLS = ", ".join(schemas.EMPLOYMENT_COLUMNS)
+
+HIGH_SCHOOL_ROWS_SQL = "SELECT * FROM employment WHERE Education_Level = 'High School'"
+
+UPDATE_WHERE_SQL = """
+SELECT Education_Level, Line_Number, Employed, Unemployed,
+       CASE WHEN Education_Level = 'PhD' THEN 'Finance' ELSE Industry END AS Industry,
+       Gender, Date_Inserted, dense_rank
+FROM employment
+"""
+
+DELETE_WHERE_SQL = "SELECT * FROM employment WHERE NOT coalesce(dense_rank = 2, false)"
+
+INSERT_ROWS_SQL = f"""
+SELECT * FROM employment
+UNION ALL
+SELECT DISTINCT {_COLS} FROM employment_changes WHERE batch_no = 1
+"""
+
+MERGE_UPSERT_SQL = f"""
+WITH src AS (SELECT DISTINCT {_COLS} FROM employment_changes WHERE batch_no = 5),
+keyed AS (SELECT * FROM src WHERE Line_Number IS NOT NULL)
+SELECT t.* FROM employment t
+WHERE t.Line_Number IS NULL OR t.Line_Number NOT IN (SELECT Line_Number FROM keyed)
+UNION ALL
+SELECT k.* FROM employment t JOIN keyed k ON t.Line_Number = k.Line_Number
+UNION ALL
+SELECT s.* FROM src s
+WHERE s.Line_Number IS NULL
+   OR s.Line_Number NOT IN (SELECT Line_Number FROM employment WHERE Line_Number IS NOT NULL)
+"""
+
+REJECTED_APPEND_SQL = "SELECT *, true AS rejected FROM employment"
+
+APPEND_PAD_MISSING_SQL = f"""
+SELECT * FROM employment
+UNION ALL
+SELECT Education_Level, Line_Number, Employed, Unemployed, Industry, Gender,
+       CAST(NULL AS VARCHAR) AS Date_Inserted, CAST(NULL AS INTEGER) AS dense_rank
+FROM (SELECT DISTINCT {_COLS} FROM employment_changes WHERE batch_no = 1)
+"""
+
+APPEND_MERGE_SCHEMA_SQL = f"""
+SELECT *, CAST(NULL AS INTEGER) AS Max_Salary_USD FROM employment
+UNION ALL
+SELECT DISTINCT {_COLS}, Max_Salary_USD FROM employment_changes WHERE batch_no = 6
+"""
+
+OVERWRITE_SCHEMA_SQL = f"""
+SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in schemas.EMPLOYMENT_COLUMNS)}
+FROM (SELECT DISTINCT {_COLS} FROM employment_changes WHERE batch_no = 1)
+"""
+
+LOAD_TYPED_EMPLOYMENT_SQL = """
+SELECT Education_Level, Line_Number, Employed, Unemployed, Industry, Gender,
+       CAST(Date_Inserted AS DATE) AS Date_Inserted, dense_rank
+FROM employment
+WHERE coalesce(length(Education_Level), 0) <= 50
+  AND coalesce(length(Industry), 0) <= 50
+  AND coalesce(length(Gender), 0) <= 10
+  AND (Date_Inserted IS NULL
+       OR (regexp_full_match(Date_Inserted, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(Date_Inserted, '%Y-%m-%d') IS NOT NULL))
+"""
+
+ADOPT_PARQUET_SQL = """
+SELECT Education_Level, Line_Number AS LNo, Employed, Unemployed, Industry, Gender, Date_Inserted, dense_rank
+FROM employment
+"""
+
 
 def scan_parquet_employment(spark: SparkSession, tables: str) -> DataFrame:
     """The employment dataset as stored."""
