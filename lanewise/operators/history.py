@@ -362,9 +362,13 @@ class VersionedTable:
     def file_profile(self, version: int | None = None) -> DataFrame:
         """Data files holding a version's rows (latest by default): path, rows, bytes."""
         version = self.latest_version() if version is None else version
-        live = self.live_row_versions(version)
-        return (live.select(F.col("_metadata.file_path").alias("file_path"),
-                            F.col("_metadata.file_size").alias("file_bytes"))
+        self._check_readable(version)
+        base = self.entry(version)["base_version"]
+        rows = (self._rows().select("_v", "_rid", F.col("_metadata.file_path").alias("file_path"),
+                                    F.col("_metadata.file_size").alias("file_bytes"))
+                .filter(F.col("_v").between(base, version)))
+        gone = self._retired().filter(F.col("_retired_v").between(base, version)).select(ROW_KEY)
+        return (rows.join(gone, ROW_KEY, "left_anti")
                 .groupBy("file_path", "file_bytes").agg(F.count(F.lit(1)).alias("rows"))
                 .select("file_path", "rows", "file_bytes"))
 

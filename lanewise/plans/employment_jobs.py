@@ -349,6 +349,8 @@ def build_history(spark: SparkSession, tables: str, until: int | None = None,
                    .select(schemas.EMPLOYMENT_COLUMNS + [SALARY]))
             counts = history.batch_audit(table.current(), raw, KEY, op)
             audit.append({"batch_no": batch_no, "op": op, **counts})
+            if counts["conflicting_keys"] and op in ("update", "merge"):
+                continue  # reported, not applied; later batches are audited against what was applied
         apply_batch(table, rows, op, committed_at)
     return table
 
@@ -410,7 +412,12 @@ def file_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def change_batch_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per change batch: repeats, NULL keys, unknown or present keys and conflicting keys."""
+    """Per change batch: repeats, NULL keys, unknown or present keys and conflicting keys.
+
+    Each batch is audited against the version before it; an update or merge
+    batch with conflicting keys cannot be applied, so it is reported and
+    skipped, and the batches after it are audited against what was applied.
+    """
     audit: list[dict] = []
     build_history(spark, tables, audit=audit)
     schema = ("batch_no INT, op STRING, rows BIGINT, distinct_rows BIGINT, null_keys BIGINT, "
