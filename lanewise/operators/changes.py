@@ -73,7 +73,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     src = cast_to(source, target.schema, by_position=False).dropDuplicates()
     require_unique_source(src, key)
     keyed = src.filter(F.col(key).isNotNull())
-    kept = target.join(keyed.select(key), key, "left_anti")
+    kept = target.join(keyed.select(key), key, "left_anti").select(target.columns)
     updated = target.select(key).join(keyed, key, "inner").select(target.columns)
     inserted = src.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return kept.unionByName(updated).unionByName(inserted.select(target.columns))
