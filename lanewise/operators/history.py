@@ -81,6 +81,7 @@ class VersionedTable:
         self.log_path = f"{self.path}/log"
         self.purge_path = f"{self.path}/purges"
         self._log_cache: list[dict] | None = None
+        self._oldest_cache: int | None = None
 
     # --- creation --------------------------------------------------------------------------
 
@@ -129,11 +130,14 @@ class VersionedTable:
         return T.StructType(fields)
 
     def oldest_readable_version(self) -> int:
-        if not workspace.path_exists(self.spark, self.purge_path):
-            return 0
-        row = self.spark.read.schema(PURGE_SCHEMA).parquet(self.purge_path).agg(
-            F.max("oldest_readable_version")).first()
-        return row[0] or 0
+        if self._oldest_cache is None:
+            if not workspace.path_exists(self.spark, self.purge_path):
+                self._oldest_cache = 0
+            else:
+                row = self.spark.read.schema(PURGE_SCHEMA).parquet(self.purge_path).agg(
+                    F.max("oldest_readable_version")).first()
+                self._oldest_cache = row[0] or 0
+        return self._oldest_cache
 
     # --- reading ---------------------------------------------------------------------------
 
@@ -217,21 +221,18 @@ class VersionedTable:
             self._set_aside_leftovers(self.rows_path, f"_v={version}")
             rows = added.select([F.col(f.name) for f in schema.fields]).withColumns(
                 {"_rid": F.monotonically_increasing_id(), "_v": F.lit(version)})
-            rows.write.mode("append").partitionBy("_v").parquet(self.rows_path)
-            n_added = self.spark.read.parquet(f"{self.rows_path}/_v={version}").count() \
-                if workspace.path_exists(self.spark, f"{self.rows_path}/_v={version}") else 0
+            n_added = _write_counted(rows, self.rows_path, "_v")
         if retired is not None:
             self._set_aside_leftovers(self.retired_path, f"_retired_v={version}")
-            (retired.select(ROW_KEY).withColumn("_retired_v", F.lit(version))
-             .write.mode("append").partitionBy("_retired_v").parquet(self.retired_path))
-            part = f"{self.retired_path}/_retired_v={version}"
-            n_removed = self.spark.read.parquet(part).count() if workspace.path_exists(self.spark, part) else 0
+            keys = retired.select(ROW_KEY).withColumn("_retired_v", F.lit(version))
+            n_removed = _write_counted(keys, self.retired_path, "_retired_v")
         if base_version is None:
             base_version = self.entry(version - 1)["base_version"] if version > 0 else 0
-        entry = [(version, committed_at, operation, n_added if data_change else 0,
-                  n_removed if data_change else 0, schema.json(), base_version)]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_cache = None
+        entry = (version, committed_at, operation, n_added if data_change else 0,
+                 n_removed if data_change else 0, schema.json(), base_version)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._log_cache is not None:
+            self._log_cache = self._log_cache + [dict(zip(LOG_SCHEMA.fieldNames(), entry))]
         return version
 
     def _latest_schema(self) -> T.StructType:
@@ -355,6 +356,7 @@ class VersionedTable:
         self.spark.createDataFrame(
             [(_as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
             PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
+        self._oldest_cache = None
         return {"purged": int(purged), "oldest_readable_version": int(newest)}
 
     # --- files -----------------------------------------------------------------------------
@@ -373,6 +375,14 @@ class VersionedTable:
                 .select("file_path", "rows", "file_bytes"))
 
 
+def _write_counted(df: DataFrame, path: str, partition_by: str) -> int:
+    """Append ``df`` partitioned by one column; the write job itself counts the rows."""
+    from pyspark.sql import Observation
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(partition_by).parquet(path)
+    return int(obs.get.get("rows", 0))
+
+
 def _partition_version(path: str) -> int | None:
     for part in path.split("/"):
         if part.startswith("_v="):
