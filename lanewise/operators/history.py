@@ -159,11 +159,19 @@ class VersionedTable:
         if version < oldest:
             raise VersionError(f"version {version} was purged; the oldest readable version is {oldest}")
 
-    def live_row_versions(self, version: int) -> DataFrame:
-        """Rows of ``version`` with their row keys (``_v``, ``_rid``)."""
+    def live_row_versions(self, version: int, keys: DataFrame | None = None,
+                          key: str | None = None) -> DataFrame:
+        """Rows of ``version`` with their row keys (``_v``, ``_rid``).
+
+        With ``keys`` only rows whose ``key`` is listed are read: the semi-join
+        runs before the anti-join on retired row keys, so a change that names
+        few keys never joins the whole table against its retirements.
+        """
         self._check_readable(version)
         base = self.entry(version)["base_version"]
         rows = self._rows().filter(F.col("_v").between(base, version))
+        if keys is not None:
+            rows = rows.join(keys.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
         gone = self._retired().filter(F.col("_retired_v").between(base, version)).select(ROW_KEY)
         return rows.join(gone, ROW_KEY, "left_anti")
 
@@ -251,9 +259,7 @@ class VersionedTable:
 
     def delete_keys(self, keys: DataFrame, key: str, committed_at=None) -> int:
         """Remove every current row whose ``key`` is listed; unknown keys are ignored."""
-        current = self.live_row_versions(self.latest_version())
-        listed = keys.select(key).filter(F.col(key).isNotNull()).distinct()
-        hit = current.join(listed, key, "left_semi")
+        hit = self.live_row_versions(self.latest_version(), keys, key)
         return self._commit("delete", _as_utc(committed_at or workspace.utc_now()), self._latest_schema(),
                             added=None, retired=hit)
 
@@ -268,14 +274,12 @@ class VersionedTable:
         schema = self._widened(source.schema)
         src = _align(source, schema).dropDuplicates()
         require_unique_source(src, key)
-        version = self.latest_version()
-        current = self.live_row_versions(version)
         keyed = src.filter(F.col(key).isNotNull())
-        hit = current.join(keyed.select(key), key, "left_semi")
+        hit = self.live_row_versions(self.latest_version(), keyed, key)
         replacements = hit.select(key).join(keyed, key, "inner")
         added = replacements.select([f.name for f in schema.fields])
         if insert_unmatched:
-            present = current.select(key).filter(F.col(key).isNotNull()).distinct()
+            present = hit.select(key).distinct()
             added = added.unionByName(src.join(present, key, "left_anti").select([f.name for f in schema.fields]))
         return self._commit(operation, _as_utc(committed_at or workspace.utc_now()), schema,
                             added=added, retired=hit)

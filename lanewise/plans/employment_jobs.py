@@ -347,7 +347,8 @@ def build_history(spark: SparkSession, tables: str, until: int | None = None,
         if audit is not None:
             raw = (tables_dir.read(spark, tables, "employment_changes").filter(F.col("batch_no") == batch_no)
                    .select(schemas.EMPLOYMENT_COLUMNS + [SALARY]))
-            counts = history.batch_audit(table.current(), raw, KEY, op)
+            latest = table.latest_version()
+            counts = history.batch_audit(table.live_row_versions(latest, raw, KEY), raw, KEY, op)
             audit.append({"batch_no": batch_no, "op": op, **counts})
             if counts["conflicting_keys"] and op in ("update", "merge"):
                 continue  # reported, not applied; later batches are audited against what was applied

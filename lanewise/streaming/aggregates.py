@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.operators import tables
-from lanewise.streaming import sinks
+from lanewise.streaming import sinks, state
 
 
 def country_totals(population: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def region_distinct_records(traffic: DataFrame) -> DataFrame:
 def publish_each_trigger(result: DataFrame, table: str, folder: str, checkpoint: str,
                          trigger: str = sinks.AVAILABLE_NOW, interval: str | None = None) -> StreamingQuery:
     """Complete-mode stream whose every trigger replaces the catalog table ``table``."""
+    state.prefer_rocksdb(result.sparkSession)
     def write_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         target = f"{folder}/trigger={epoch}"
