@@ -275,14 +275,20 @@ class VersionedTable:
         src = _align(source, schema).dropDuplicates()
         require_unique_source(src, key)
         keyed = src.filter(F.col(key).isNotNull())
-        hit = self.live_row_versions(self.latest_version(), keyed, key)
-        replacements = hit.select(key).join(keyed, key, "inner")
-        added = replacements.select([f.name for f in schema.fields])
-        if insert_unmatched:
-            present = hit.select(key).distinct()
-            added = added.unionByName(src.join(present, key, "left_anti").select([f.name for f in schema.fields]))
-        return self._commit(operation, _as_utc(committed_at or workspace.utc_now()), schema,
-                            added=added, retired=hit)
+        # The rows a change touches are computed once and reused by both writes;
+        # they are as many as the change names, not as many as the table holds.
+        hit = self.live_row_versions(self.latest_version(), keyed, key).select(ROW_KEY + [key]).persist()
+        try:
+            replacements = hit.select(key).join(keyed, key, "inner")
+            added = replacements.select([f.name for f in schema.fields])
+            if insert_unmatched:
+                present = hit.select(key).distinct()
+                added = added.unionByName(
+                    src.join(present, key, "left_anti").select([f.name for f in schema.fields]))
+            return self._commit(operation, _as_utc(committed_at or workspace.utc_now()), schema,
+                                added=added, retired=hit)
+        finally:
+            hit.unpersist()
 
     def merge_from(self, source: DataFrame, key: str, committed_at=None) -> int:
         return self.update_from(source, key, committed_at, operation="merge", insert_unmatched=True)
