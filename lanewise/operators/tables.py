@@ -94,9 +94,11 @@ def drop_table(spark: SparkSession, table: str) -> None:
 def reset_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Drop a namespace with everything in it, then create it again, empty.
 
-    Checkpoints of the sinks that write into the namespace live under its
-    location, so they are retired together with the tables.
+    The namespace folder (tables and the checkpoints of the sinks writing
+    into them) is first moved aside as ``<location>.retired-<id>``, so the
+    checkpoints are retired together with the tables and nothing is deleted.
     """
+    workspace.set_aside(spark, location, f"{location.rstrip('/')}.retired")
     spark.sql(f"DROP DATABASE IF EXISTS {quote(namespace)} CASCADE")
     create_namespace(spark, namespace, location)
 
@@ -105,20 +107,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     """Write rows to a Parquet folder.
 
     ``errorifexists`` (default) refuses an existing folder and leaves it untouched;
-    ``overwrite`` leaves exactly the new rows and schema.  An overwrite of a
-    folder the rows are read from is staged (see ``rewrite_in_place``).
+    ``overwrite`` leaves exactly the new rows and schema.  Overwrites are
+    staged (see ``rewrite_in_place``), so they work even when the rows are
+    read from the folder itself, and the old content is kept aside.
     """
-    if mode == "overwrite" and _reads_path(df, path):
+    if mode == "overwrite":
         return rewrite_in_place(df.sparkSession, df, path)
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/").replace("file:", "")
-    return any(target in f.replace("file:", "") for f in df.inputFiles())
-
-
 def rewrite_in_place(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with ``df``, which may read from it.
 

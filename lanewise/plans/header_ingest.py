@@ -47,6 +47,13 @@ def _batch_dir(output: str, epoch: int) -> str:
     return f"{output}/batch_id={epoch}"
 
 
+def _write_batch_output(rows: DataFrame, output: str, epoch: int) -> None:
+    """Write one micro-batch's rows to its own folder; a retried batch replaces its earlier attempt."""
+    target = _batch_dir(output, epoch)
+    workspace.set_aside(rows.sparkSession, target, f"{output}/_abandoned")
+    rows.write.parquet(target)
+
+
 def read_output(spark: SparkSession, output: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows an ingest wrote, under ``schema`` when given (missing columns read NULL)."""
     reader = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])) \
@@ -85,7 +92,7 @@ def ingest_by_header(lines: DataFrame, output: str, checkpoint: str, columns: li
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            bind_batch(batch, columns, landing_times).write.mode("overwrite").parquet(_batch_dir(output, epoch))
+            _write_batch_output(bind_batch(batch, columns, landing_times), output, epoch)
         finally:
             batch.unpersist()
 
@@ -255,7 +262,7 @@ def ingest_drifting(lines: DataFrame, output: str, checkpoint: str, schema_log:
                 v["version"] = next_version
                 next_version += 1
             log.record(versions)
-            rows.write.mode("overwrite").parquet(_batch_dir(output, epoch))
+            _write_batch_output(rows, output, epoch)
             if error is not None:
                 raise error
         finally:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise import workspace
 from lanewise.operators import tables
 from lanewise.streaming import sinks, state
 
@@ -42,7 +43,8 @@ def publish_each_trigger(result: DataFrame, table: str, folder: str, checkpoint:
     def write_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         target = f"{folder}/trigger={epoch}"
-        batch.write.mode("overwrite").parquet(target)
+        workspace.set_aside(spark, target, f"{folder}/_abandoned")
+        batch.write.parquet(target)
         if tables.table_exists(spark, table):
             spark.sql(f"ALTER TABLE {tables.quote(table)} SET LOCATION '{target}'")
             spark.catalog.refreshTable(table)

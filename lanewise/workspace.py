@@ -70,6 +70,16 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise RuntimeError(f"could not move {source} to {destination}")
 
 
+def set_aside(spark: SparkSession, path: str, aside_root: str) -> None:
+    """Move ``path`` (if it exists) under ``aside_root`` so a fresh write can take its place.
+
+    Used where a retried step rewrites its own output: the earlier attempt is
+    kept, not deleted.  Folders whose names start with ``_`` are not read as data.
+    """
+    if path_exists(spark, path):
+        move(spark, path, f"{aside_root.rstrip('/')}/{uuid.uuid4().hex[:12]}")
+
+
 def swap_in(spark: SparkSession, staged: str, target: str, aside: str | None = None) -> str:
     """Put the folder ``staged`` at ``target`` by renames.
 
