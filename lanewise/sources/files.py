@@ -13,7 +13,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     kept), missing trailing fields are NULL and extra fields are dropped.
     """
     return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("recursiveFileLookup", True).csv(path))
+            .option("escape", '"').option("recursiveFileLookup", True).csv(path))
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Header-bound ingest and schema drift on small landed files the tests write."""
+"""Header-bound ingest and schema drift on small landed files the tests write.
+
+The file contents (countries, citizens, roads) are made up for the tests.
+"""
 
 import datetime as _dt
 import json

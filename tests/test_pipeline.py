@@ -1,4 +1,7 @@
-"""The layered traffic pipeline on small landing folders the tests write."""
+"""The layered traffic pipeline on small landing folders the tests write.
+
+All rows here (sites, towns, road names, counts) are made up for the tests.
+"""
 
 import datetime as _dt
 import os
