@@ -82,6 +82,7 @@ class VersionedTable:
         self.purge_path = f"{self.path}/purges"
         self._log_cache: list[dict] | None = None
         self._oldest_cache: int | None = None
+        self.stopped: Exception | None = None
 
     # --- creation --------------------------------------------------------------------------
 

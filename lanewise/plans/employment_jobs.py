@@ -335,7 +335,12 @@ def apply_batch(table: history.VersionedTable, batch: DataFrame, op: str, commit
 
 def build_history(spark: SparkSession, tables: str, until: int | None = None,
                   audit: list | None = None) -> history.VersionedTable:
-    """Version 0 from employment, then one version per change batch in order."""
+    """Version 0 from employment, then one version per change batch in order.
+
+    A batch with two different rows for one key stops the job before its
+    version: the versions committed so far stay readable, and the error is
+    kept on the table (``stopped``) for jobs that need every batch applied.
+    """
     table = history.VersionedTable.create(spark, workspace.new_run_dir(spark, "employment-history"),
                                           employment(spark, tables), committed_at=BASE_COMMIT)
     for batch_no, op, committed_at in batches(spark, tables):
@@ -352,13 +357,24 @@ def build_history(spark: SparkSession, tables: str, until: int | None = None,
             audit.append({"batch_no": batch_no, "op": op, **counts})
             if counts["conflicting_keys"] and op in ("update", "merge"):
                 continue  # reported, not applied; later batches are audited against what was applied
-        apply_batch(table, rows, op, committed_at)
+        try:
+            apply_batch(table, rows, op, committed_at)
+        except changes.ConflictingSourceRows as err:
+            table.stopped = err
+            break
+    return table
+
+
+def all_batches_applied(table: history.VersionedTable) -> history.VersionedTable:
+    """The table, if no change batch stopped the job; else the error that stopped it."""
+    if table.stopped is not None:
+        raise table.stopped
     return table
 
 
 def employment_current(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the latest version after all change batches."""
-    return build_history(spark, tables).current()
+    return all_batches_applied(build_history(spark, tables)).current()
 
 
 def as_of_version(spark: SparkSession, tables: str, version: int = 7) -> DataFrame:
@@ -378,7 +394,7 @@ def version_changes(spark: SparkSession, tables: str, version: int = 9) -> DataF
 
 
 def restore_version(spark: SparkSession, tables: str, version: int = 1) -> DataFrame:
-    table = build_history(spark, tables)
+    table = all_batches_applied(build_history(spark, tables))
     table.restore(version)
     return table.current()
 
@@ -390,7 +406,7 @@ def retention_preview(spark: SparkSession, tables: str, hours: float = 168.0,
 
 def retention_purge(spark: SparkSession, tables: str, hours: float = 0.0,
                     now: str = "2024-05-01T00:00:00+00:00", guard: bool = False) -> DataFrame:
-    table = build_history(spark, tables)
+    table = all_batches_applied(build_history(spark, tables))
     result = table.purge(hours, now, guard=guard)
     current_rows = table.current().count()
     schema = "purged BIGINT, oldest_readable_version INT, current_rows BIGINT"
@@ -398,14 +414,14 @@ def retention_purge(spark: SparkSession, tables: str, hours: float = 0.0,
 
 
 def compact_table(spark: SparkSession, tables: str) -> DataFrame:
-    table = build_history(spark, tables)
+    table = all_batches_applied(build_history(spark, tables))
     table.compact()
     return table.current()
 
 
 def file_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Files holding the current rows, before and after compaction: stage, file, rows, bytes."""
-    table = build_history(spark, tables)
+    table = all_batches_applied(build_history(spark, tables))
     before = table.file_profile().withColumn("stage", F.lit("after changes"))
     table.compact()
     after = table.file_profile().withColumn("stage", F.lit("after compaction"))

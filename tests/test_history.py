@@ -40,8 +40,11 @@ def test_conflicting_batch_stops_the_job(spark, built):
     tables, _, model, until = built
     if until is None:
         pytest.skip("no batch holds two different rows for one key")
+    table = J.build_history(spark, tables)
+    assert isinstance(table.stopped, changes.ConflictingSourceRows)
+    assert table.latest_version() == until
     with pytest.raises(changes.ConflictingSourceRows):
-        J.build_history(spark, tables)
+        J.employment_current(spark, tables)
 
 
 def test_every_version_reads_as_the_model(built):
