@@ -15,7 +15,6 @@ back at the start of every batch, so they survive restarts.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +62,6 @@ def read_output(spark: SparkSession, output: str, schema: T.StructType | None =
 
 # --- fixed layouts: traffic and roads ------------------------------------------------------
 
-def spaced_to_underscored(header_field: str) -> str:
-    return schemas.header_to_column(header_field)
-
-
 TRAFFIC_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.TRAFFIC_HEADERS]
 ROADS_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.ROAD_HEADERS]
 
@@ -77,7 +72,7 @@ def bind_batch(lines: DataFrame, columns: list[str], landing_times: DataFrame |
     headers, data = landed.split_header(numbered)
     layouts = {}
     for h in landed.distinct_headers(headers):
-        names = [spaced_to_underscored(f) for f in landed.header_fields(h)]
+        names = [schemas.header_to_column(f) for f in landed.header_fields(h)]
         layouts[h] = [n if n in columns else None for n in names]
     return landed.bind_by_header(data, layouts, columns).select(columns)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"escape": '"'}
@@ -53,7 +53,6 @@ def number_lines(lines: DataFrame, landing_times: DataFrame | None = None) -> Da
     tagged = lines.withColumn("_id", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_path", "block_start").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

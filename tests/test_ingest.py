@@ -7,7 +7,6 @@ import datetime as _dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from lanewise.plans import header_ingest

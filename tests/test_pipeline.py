@@ -5,7 +5,6 @@ All rows here (sites, towns, road names, counts) are made up for the tests.
 
 import datetime as _dt
 import os
-import uuid
 
 import pytest
 

@@ -1,6 +1,5 @@
 """Running totals published per trigger survive a restart and count every row once."""
 
-from pyspark.sql import functions as F
 
 from lanewise import workspace
 from lanewise.operators import tables
