@@ -124,3 +124,21 @@ def test_infer_types(spark):
            for r in header_ingest.infer_types(df, df.columns).collect()}
     assert got == {"a": (1, "INT"), "b": (2, "BIGINT"), "c": (3, "DOUBLE"), "d": (4, "STRING"),
                    "e": (5, "STRING")}
+
+
+def test_batch_csv_readers(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from lanewise.sources import files
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('id,name,size\n1,"x, y",2.5\n2,b,NaN\nn/a,c\n4,d,1.0,extra\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("size", T.DoubleType())])
+    typed = sorted((tuple(r) for r in files.scan_csv_typed(spark, str(folder), schema).collect()), key=repr)
+    assert typed[0] == (1, "x, y", 2.5)
+    assert typed[1][0] == 2 and typed[1][2] != typed[1][2]          # NaN stays NaN
+    assert (4, "d", 1.0) in typed and (None, "c", None) in typed    # extra field dropped, bad id NULL
+    strings = files.scan_csv_strings(spark, str(folder))
+    assert strings.columns == ["id", "name", "size"]
+    assert {f.dataType.simpleString() for f in strings.schema.fields} == {"string"}
