@@ -58,6 +58,11 @@ class RetentionGuard(ValueError):
     """A purge with a retention shorter than the safety guard allows."""
 
 
+def collected_instant(ts: _dt.datetime) -> _dt.datetime:
+    """A timestamp collected from Spark (naive, in the Python process's local time) as a UTC instant."""
+    return ts.astimezone(_dt.timezone.utc)
+
+
 def _as_utc(ts) -> _dt.datetime:
     if isinstance(ts, str):
         text = ts.strip().replace("Z", "+00:00")
@@ -105,7 +110,10 @@ class VersionedTable:
     def entries(self) -> list[dict]:
         """The log on the driver: one small row per version."""
         if self._log_cache is None:
-            self._log_cache = sorted((r.asDict() for r in self.log().collect()), key=lambda r: r["version"])
+            entries = [r.asDict() for r in self.log().collect()]
+            for e in entries:
+                e["committed_at"] = collected_instant(e["committed_at"])
+            self._log_cache = sorted(entries, key=lambda r: r["version"])
         return self._log_cache
 
     def latest_version(self) -> int:

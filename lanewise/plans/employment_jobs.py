@@ -317,7 +317,7 @@ def batches(spark: SparkSession, tables: str) -> list[tuple[int, str, _dt.dateti
     rows = (tables_dir.read(spark, tables, "employment_changes")
             .groupBy("batch_no").agg(F.first("op").alias("op"), F.min("committed_at").alias("committed_at"))
             .orderBy("batch_no").collect())
-    return [(r["batch_no"], r["op"], r["committed_at"]) for r in rows]
+    return [(r["batch_no"], r["op"], history.collected_instant(r["committed_at"])) for r in rows]
 
 
 def apply_batch(table: history.VersionedTable, batch: DataFrame, op: str, committed_at) -> int:
