@@ -49,15 +49,16 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def conflicting_keys(source: DataFrame, key: str) -> DataFrame:
-    """Non-NULL keys held by two or more different (distinct) source rows."""
-    return (source.dropDuplicates().filter(F.col(key).isNotNull())
+def conflicting_keys(source: DataFrame, key: str, distinct: bool = False) -> DataFrame:
+    """Non-NULL keys held by two or more different source rows (``distinct``: already de-duplicated)."""
+    rows = source if distinct else source.dropDuplicates()
+    return (rows.filter(F.col(key).isNotNull())
             .groupBy(key).count().filter(F.col("count") > 1).select(key))
 
 
-def require_unique_source(source: DataFrame, key: str) -> None:
+def require_unique_source(source: DataFrame, key: str, distinct: bool = False) -> None:
     """Raise if two different source rows share a key (checked with a bounded action)."""
-    clash = conflicting_keys(source, key).limit(5).collect()
+    clash = conflicting_keys(source, key, distinct).limit(5).collect()
     if clash:
         raise ConflictingSourceRows(f"several source rows for {key} " + ", ".join(str(r[0]) for r in clash))
 
@@ -71,7 +72,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     source rows for one key raise before anything is computed.
     """
     src = cast_to(source, target.schema, by_position=False).dropDuplicates()
-    require_unique_source(src, key)
+    require_unique_source(src, key, distinct=True)
     keyed = src.filter(F.col(key).isNotNull())
     kept = target.join(keyed.select(key), key, "left_anti").select(target.columns)
     updated = target.select(key).join(keyed, key, "inner").select(target.columns)

@@ -282,7 +282,7 @@ class VersionedTable:
         """
         schema = self._widened(source.schema)
         src = _align(source, schema).dropDuplicates()
-        require_unique_source(src, key)
+        require_unique_source(src, key, distinct=True)
         keyed = src.filter(F.col(key).isNotNull())
         # The rows a change touches are computed once and reused by both writes;
         # they are as many as the change names, not as many as the table holds.
@@ -435,5 +435,5 @@ def batch_audit(current: DataFrame, batch: DataFrame, key: str, op: str) -> dict
         "null_keys": sizes["null_keys"],
         "unknown_keys": n_keys - n_present if op in ("update", "delete") else 0,
         "present_keys": n_present if op in ("insert", "merge") else 0,
-        "conflicting_keys": conflicting_keys(distinct, key).count(),
+        "conflicting_keys": conflicting_keys(distinct, key, distinct=True).count(),
     }
