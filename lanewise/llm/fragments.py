@@ -10,17 +10,19 @@ and then looked up.
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from lanewise.llm.hashing import Stretches
+
 #: White space beyond ASCII; its last byte may also end a letter.
 WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
-#: Pieces remembered by one worker before it starts afresh, to bound its memory.
-REMEMBERED = 400_000
+#: Slots for pieces, and ids remembered by one worker before it starts afresh, which bound its memory.
+SLOTS, REMEMBERED_IDS = 1 << 21, 1 << 23
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -57,7 +59,11 @@ def forced_cuts(tokenizer: Tokenizer) -> np.ndarray:
 
 
 class FragmentEncoder:
-    """Encodes texts exactly as the tokenizer does without its added specials, through forced cuts."""
+    """Encodes texts exactly as the tokenizer does without its added specials, through forced cuts.
+
+    Pieces are told apart by a 64-bit hash.  Each hash has one slot, which holds
+    where the piece's ids lie in one long array; the latest piece keeps the slot.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -66,31 +72,47 @@ class FragmentEncoder:
         cuts = forced_cuts(self.tokenizer)
         self.cuts = cuts.reshape(-1)
         self.ascii_cuts = np.where(np.arange(256)[:, None] < 128, cuts, False).reshape(-1)
-        self.known: dict[bytes, bytes] = {}
+        self.values = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
+        self.ids = np.zeros(REMEMBERED_IDS, np.uint32)
+        self.forget()
 
-    def fragments(self, text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
-        codes = np.frombuffer(data, np.uint8)
-        table = self.ascii_cuts if not text.isascii() and WIDE_SPACE.search(text) else self.cuts
-        at = np.flatnonzero(table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]) + 1
-        ends = at.tolist()
-        return [data[a:b] for a, b in zip([0, *ends], [*ends, len(data)])]
+    def forget(self) -> None:
+        self.used = 0
+        self.keys = np.zeros(SLOTS, np.uint64)
+        self.starts, self.counts = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text as unsigned 32-bit integers; none for a missing or empty one."""
         if not text:
             return np.zeros(0, "<u4")
-        parts = self.fragments(text)
-        found = list(map(self.known.get, parts))
-        if None in found:
-            new = list({p for p, f in zip(parts, found) if f is None})
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
-            self.known.update(fresh)
-            found = [fresh[p] if f is None else f for p, f in zip(parts, found)]
-        return np.frombuffer(b"".join(found), "<u4")
+        data = text.encode("utf-8", "replace")
+        codes = np.frombuffer(data, np.uint8)
+        table = self.ascii_cuts if len(data) > len(text) and WIDE_SPACE.search(text) else self.cuts
+        cuts = np.flatnonzero(table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]) + 1
+        begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(data)]])
+        keys = Stretches(self.values[codes])(begin, end)
+        slots = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+        starts, counts = self.starts[slots], self.counts[slots]
+        new = np.flatnonzero(self.keys[slots] != keys)
+        if len(new):
+            _, first, again = np.unique(keys[new], return_index=True, return_inverse=True)
+            first = new[first]
+            pieces = [data[a:b].decode() for a, b in zip(begin[first].tolist(), end[first].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            sizes = np.array([len(x) for x in found])
+            total = int(sizes.sum())
+            if self.used + total > len(self.ids):
+                if self.used:
+                    self.forget()
+                    return self.encode(text)
+                self.ids = np.zeros(2 * total, np.uint32)
+            self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
+            at = self.used + np.cumsum(sizes) - sizes
+            self.used += total
+            self.keys[slots[first]], self.starts[slots[first]], self.counts[slots[first]] = keys[first], at, sizes
+            starts[new], counts[new] = at[again], sizes[again]
+        before = np.cumsum(counts) - counts
+        return self.ids[np.repeat(starts - before, counts) + np.arange(counts.sum())]
 
 
 @lru_cache(maxsize=2)

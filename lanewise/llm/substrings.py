@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lanewise.llm.hashing import Stretches, mixed
 from lanewise.llm.scratch import stage
 from lanewise.tables_dir import read
 
@@ -29,39 +30,14 @@ ROUNDS = 9
 #: Words named at a time, unless one text has more.
 BATCH = 200_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
-#: Odd factors: two for mixing names, then one for each of the two hashes of a stretch of words.
-MIX, MIX_2, STRETCH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 KEY = ["doc_id", "text_key"]
 
 
-def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
-    x = (a ^ (a >> np.uint64(31))) * MIX + np.asarray(b).astype(np.uint64) * MIX_2
-    x = (x ^ (x >> np.uint64(29))) * MIX_2
-    return x ^ (x >> np.uint64(32))
-
-
 def word_hashes(text: str) -> np.ndarray:
     words = text.encode("utf-8", "replace").split()
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-class Stretches:
-    """Hashes of any stretches of a sequence of words, equal wherever equal words stand."""
-
-    def __init__(self, words: np.ndarray, lane: int = 0):
-        factor = STRETCH[lane]
-        powers = np.full(len(words) + 1, factor, np.uint64)
-        powers[0] = 1
-        back = np.full(len(words) + 1, pow(factor, -1, 1 << 64), np.uint64)
-        back[0] = 1
-        self.back = np.multiply.accumulate(back)
-        self.sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum((mixed(words, lane + 1) if lane else words) * np.multiply.accumulate(powers)[:-1], out=self.sums[1:])
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.back[start], end - start)
-
-
 def rounds(words: np.ndarray, doc: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """After each round the names and, for each, the first and last-but-one-past word it depends on.
 
