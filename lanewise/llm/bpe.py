@@ -4,32 +4,25 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.llm.fragments import encoder, read_tokenizer
+from lanewise.llm.texts import with_computed
 from lanewise.tables_dir import read
 
 
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``ids array<int>`` for every row; a missing or empty text has no ids.
-
-    Rows are kept as they are, repeated and NULL keys included; other columns are left behind.
-    """
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """All rows and columns of ``docs`` with the token ``ids`` of the whole ``text``; none for a missing or empty one."""
     tokenizer = read_tokenizer(tokenizer_path)
+    return with_computed(docs, lambda texts: [(encoder(tokenizer).encode(t),) for t in texts], {"ids": pa.list_(pa.int32())})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = encoder(tokenizer)
-        for rows in batches:
-            for at in range(0, len(rows), 500):
-                part = rows.iloc[at:at + 500]
-                yield pd.DataFrame({id_col: part[id_col], "ids": [codec.encode(t).astype("int32") for t in part[text_col]]})
 
-    picked = docs.select(F.col(id_col), F.col(text_col))
-    return picked.mapInPandas(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
+def decode(ids: list[int] | np.ndarray, tokenizer_json: str) -> str:
+    """The text of token ids, special tokens included."""
+    return encoder(tokenizer_json).tokenizer.decode(list(ids), skip_special_tokens=False)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -40,20 +33,12 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = read_tokenizer(tokenizer_path)
 
     def digest(text: str | None) -> tuple[int, str, str]:
-        codec = encoder(tokenizer)
-        ids = codec.encode(text).tolist()
-        decoded = codec.tokenizer.decode(ids, skip_special_tokens=False)
+        ids = encoder(tokenizer).encode(text).tolist()
         return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                hashlib.sha256(decoded.encode()).hexdigest())
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            out = pd.DataFrame([digest(t) for t in rows["text"]],
-                               columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=rows.index)
-            yield pd.concat([rows[["doc_id"]], out], axis=1)
+                hashlib.sha256(decode(ids, tokenizer).encode()).hexdigest())
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return with_computed(docs, lambda texts: [digest(t) for t in texts], {
+        "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}, keep=["doc_id"])
 
 
 def corpus_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

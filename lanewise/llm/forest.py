@@ -47,7 +47,7 @@ def as_array(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12, visited: float = 2.0) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12, visited: float = 1.25) -> DataFrame:
     """The ``k`` nearest by Euclidean distance found for each query: ``query_id, rank, vec_id, score``.
 
     Both tables hold ``vec_id`` and ``embedding``; a query never finds rows of its
@@ -80,6 +80,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12
     before[counts["tree"], counts["prefix"] + 1] = counts["count"]
     before = before.cumsum(1)
     cell_bits = int(np.clip(np.ceil(np.log2(total / PER_TASK)), 0, COUNTED))
+    # Beside the query itself; a table of few rows is searched whole.
+    enough = max(visited * total, 2 * k * trees)
     wide = 1 << (COUNTED - cell_bits)
     parts = np.maximum(1, -(-np.diff(before[:, ::wide], axis=1) // PER_TASK))
 
@@ -99,7 +101,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12
             for d in range(COUNTED, -1, -1):
                 low = top >> (COUNTED - d) << (COUNTED - d)
                 held = sum(before[t, low[:, t] + (1 << (COUNTED - d))] - before[t, low[:, t]] for t in range(trees))
-                depth[(depth < 0) & ((held >= visited * total) | (d == 0))] = d
+                depth[(depth < 0) & ((held - trees >= enough) | (d == 0))] = d
             for tree in range(trees):
                 low = top[:, tree] >> (COUNTED - depth) << (COUNTED - depth)
                 cells = [range(a // wide, (a + (1 << (COUNTED - d)) - 1) // wide + 1) for a, d in zip(low, depth)]

@@ -12,15 +12,16 @@ import base64
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.sampling import fold, sample_per_class
+from lanewise.llm.texts import with_computed
 from lanewise.tables_dir import read
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -148,16 +149,8 @@ def fit(sample: pd.DataFrame, pieces: np.ndarray, rounds: int = 3, most_words: i
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and ``lang_score`` of the whole ``text`` appended."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for at in range(0, len(rows), 500):
-                part = rows.iloc[at:at + 500]
-                found = shared.value.predict(list(part["text"]))
-                yield part.assign(lang_pred=[a for a, _ in found], lang_score=[b for _, b in found])
-
-    return docs.mapInPandas(run, f"{schema}, lang_pred string, lang_score double")
+    return with_computed(docs, lambda texts: shared.value.predict(texts),
+                         {"lang_pred": pa.string(), "lang_score": pa.float64()})
 
 
 def fit_on(docs: DataFrame, vocabulary: str, per_language: int = 300) -> LanguageModel:

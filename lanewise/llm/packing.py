@@ -140,6 +140,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     All pieces are packed together, whatever task they come from.  Repeated rows
     are packed as often as they occur; an empty table stays empty.
     """
+    pieces = pieces.drop("_group", "_rank", "sequence_id", "offset")
     pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int"))
     # At most size x RANK_GROUPS rows, however large the corpus.
     tally = pieces.groupBy("length", "_group").count().toPandas().sort_values(["length", "_group"])

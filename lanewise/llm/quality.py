@@ -8,16 +8,16 @@ tables, shouting and symbol noise in any language, and how often words repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.sampling import fold, sample_per_class
+from lanewise.llm.texts import with_computed
 from lanewise.tables_dir import read
 
 
@@ -106,13 +106,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityMod
 def rate(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All rows and columns of ``docs`` with the ``quality_score`` of the whole ``text`` appended."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(quality_score=[shared.value.score(t) for t in rows["text"]])
-
-    return docs.mapInPandas(run, f"{schema}, quality_score double")
+    return with_computed(docs, lambda texts: [(shared.value.score(t),) for t in texts], {"quality_score": pa.float64()})
 
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lanewise.llm.components import components, local_roots
 from lanewise.llm.scratch import stage
+from lanewise.llm.texts import with_computed
 from lanewise.tables_dir import read
 
 #: Bits by which fingerprints are counted to lay out subtrees: at most 2**16 counts reach the driver.
@@ -156,13 +158,9 @@ def near_duplicates(docs: DataFrame, most_bits: int = 2, shingle: int = 3) -> Da
     Texts without words share the fingerprint zero.  Rows without an id keep
     their fingerprint and get the smallest id of their group, or NULL.
     """
-
-    def prints_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = np.array([fingerprint(t, shingle) for t in rows["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "print": found.view(np.int64)})
-
-    marked = stage(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(prints_of, "doc_id long, print long"), "fingerprints")
+    marks = with_computed(docs.select(F.col("doc_id").cast("long"), "text"), lambda texts: [
+        (int(np.uint64(fingerprint(t, shingle)).astype(np.int64)),) for t in texts], {"print": pa.int64()}, keep=["doc_id"])
+    marked = stage(marks, "fingerprints")
     prints = stage(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(similar_fingerprints(prints, most_bits))
     named = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").select(

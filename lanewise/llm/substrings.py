@@ -18,8 +18,10 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from lanewise.llm.hashing import Stretches, mixed
@@ -159,9 +161,11 @@ def kept_words(text: str | None, spans: list | None, window: int) -> tuple[list[
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    spans = stage(repeated_windows(docs, window), "spans").withColumnRenamed("doc_id", "_doc").withColumnRenamed("text_key", "_key")
-    return docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.crc32(F.col("text").cast("binary")) == F.col("_key")),
-                     "left").drop("_doc", "_key")
+    """``doc_id``, ``text``, ``row`` (all columns of ``docs``) and the repeated ``spans`` or NULL."""
+    spans = stage(repeated_windows(docs, window), "spans").withColumnRenamed("doc_id", "id")
+    docs = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    same = (F.col("doc_id") == F.col("id")) & (F.crc32(F.col("text").cast("binary")) == F.col("text_key"))
+    return docs.join(spans, same, "left").select("doc_id", "row", "text", "spans")
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -170,16 +174,16 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Texts that change keep the white space after each word left; other rows,
     NULL and empty texts among them, stay as they are.
     """
-    names = docs.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            rows["text"] = [t if s is None else b"".join(kept_words(t, s, window)[0]).decode()
-                            for t, s in zip(rows["text"], rows["spans"])]
-            yield rows[names]
+            texts = [t if s is None else b"".join(kept_words(t, s, window)[0]).decode()
+                     for t, s in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist())]
+            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return _with_spans(docs, window).mapInPandas(cut, schema)
+    joined = _with_spans(docs, window)
+    done = joined.mapInArrow(cut, StructType([joined.schema["row"], joined.schema["text"]]))
+    return done.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def corpus_repeats(spark: SparkSession, tables_dir: str, window: int = 50) -> DataFrame:
@@ -194,4 +198,4 @@ def corpus_repeats(spark: SparkSession, tables_dir: str, window: int = 50) -> Da
                 found.append((doc, n, n - len(kept), hashlib.sha256(b" ".join(w.rstrip(b" \t\n\r\x0b\x0c") for w in kept)).hexdigest()))
             yield pd.DataFrame(found, columns=["doc_id", "n_words", "n_removed", "kept_sha256"]).astype({"doc_id": "Int64"})
 
-    return _with_spans(docs, window).mapInPandas(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return _with_spans(docs, window).drop("row").mapInPandas(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
