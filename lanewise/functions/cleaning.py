@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
 
-def drop_repeats(df: DataFrame, subset: list[str] | None = None,
-                 event_time: str | None = None) -> DataFrame:
+def drop_repeats(df: DataFrame, subset: list[str] | None = None, remember: str = "1 day") -> DataFrame:
     """Keep one row of each group of rows equal in ``subset`` (all columns by default).
 
-    NULL equals NULL and NaN equals NaN, as in grouping.  On a stream the
-    state of seen rows is kept per key.  When ``event_time`` names a run-clock
-    column that is part of the key (every row of one load carries the same
-    value), a watermark on it lets Spark evict the keys of earlier loads, since
-    a row of a later load can never equal a row of an earlier one.  That keeps
-    the state to one load instead of the whole history.
+    NULL equals NULL and NaN equals NaN, as in grouping.  On a stream, rows seen
+    are remembered for the time ``remember`` after they were read.  That time is
+    the reader's own clock, not a value of the rows, so no row ever counts as
+    late.  Rows that can only repeat within one load, as those stamped with a run
+    clock, need no longer memory.
     """
     cols = subset or df.columns
-    if df.isStreaming and event_time is not None:
-        if event_time not in cols:
-            raise ValueError("the event-time column must be part of the key")
-        return df.withWatermark(event_time, "0 seconds").dropDuplicates(cols)
+    if df.isStreaming:
+        return (df.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", remember)
+                .dropDuplicatesWithinWatermark(cols).drop("_read_at"))
     return df.dropDuplicates(cols)
 
 

@@ -73,8 +73,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     src = cast_to(source, target.schema, by_position=False).dropDuplicates()
     require_unique_source(src, key, distinct=True)
-    keyed = src.filter(F.col(key).isNotNull())
-    kept = target.join(keyed.select(key), key, "left_anti").select(target.columns)
-    updated = target.select(key).join(keyed, key, "inner").select(target.columns)
-    inserted = src.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return kept.unionByName(updated).unionByName(inserted.select(target.columns))
+    old, new = target.alias("old"), src.withColumn("_new", F.lit(True)).alias("new")
+    joined = old.join(new, F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer")
+    return joined.select([F.when(F.col("_new"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
+                          for c in target.columns])

@@ -321,9 +321,10 @@ class VersionedTable:
         latest = self.latest_version()
         live = self.live_row_versions(latest)
         base = self.entry(latest)["base_version"]
-        size = sum(b for p, b in workspace.list_data_files(self.spark, self.rows_path)
-                   if _partition_version(p) is not None and _partition_version(p) >= base)
-        files = max(1, math.ceil(size / target_file_bytes))
+        stored = (self._rows().filter(F.col("_v") >= base)
+                  .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+                  .distinct().agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).first())
+        files = max(1, min(math.ceil((stored["bytes"] or 0) / target_file_bytes), stored["files"] - 1))
         schema = self._latest_schema()
         version = latest + 1
         return self._commit("compact", _as_utc(committed_at or workspace.utc_now()), schema,
@@ -334,11 +335,12 @@ class VersionedTable:
     # --- retention -------------------------------------------------------------------------
 
     def expired_row_versions(self, retain_hours: float = DEFAULT_RETENTION_HOURS, now=None) -> DataFrame:
-        """Row versions retired by a version committed at or before ``now - retain_hours``."""
+        """Row versions still stored that a version committed at or before ``now - retain_hours`` retired."""
         cutoff = _as_utc(now or workspace.utc_now()) - _dt.timedelta(hours=retain_hours)
         old_enough = [e["version"] for e in self.entries() if _as_utc(e["committed_at"]) <= cutoff]
         retired = self._retired().filter(F.col("_retired_v").isin(old_enough) if old_enough else F.lit(False))
-        return retired.withColumnRenamed("_retired_v", "removed_in_version")
+        return retired.join(self._rows().select(ROW_KEY), ROW_KEY, "left_semi").withColumnRenamed(
+            "_retired_v", "removed_in_version")
 
     def retention_preview(self, key: str, retain_hours: float = DEFAULT_RETENTION_HOURS, now=None) -> DataFrame:
         """What a purge would remove: key, added_in_version, removed_in_version.  Changes nothing."""
@@ -362,6 +364,12 @@ class VersionedTable:
         stats = expired.agg(F.count(F.lit(1)).alias("n"), F.max("removed_in_version").alias("newest"),
                             F.collect_set("_v").alias("parts")).first()
         purged, newest = stats["n"], stats["newest"] or 0
+        # Recorded first: should the purge stop midway, no version is read that lost rows.
+        oldest = max(newest, self.oldest_readable_version())
+        self.spark.createDataFrame(
+            [(_as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
+            PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
+        self._oldest_cache = None
         for v in sorted(stats["parts"] or []):
             part = f"{self.rows_path}/_v={v}"
             keep = (self.spark.read.parquet(part).withColumn("_v", F.lit(v))
@@ -371,11 +379,6 @@ class VersionedTable:
             keep.write.parquet(staged)
             workspace.swap_in(self.spark, staged, part, aside=f"{self.path}/_purged/{uuid.uuid4().hex[:12]}")
         expired.unpersist()
-        oldest = max(newest, self.oldest_readable_version())
-        self.spark.createDataFrame(
-            [(_as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
-            PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
-        self._oldest_cache = None
         return {"purged": int(purged), "oldest_readable_version": int(newest)}
 
     # --- files -----------------------------------------------------------------------------
@@ -402,13 +405,6 @@ def _write_counted(df: DataFrame, path: str, partition_by: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def _partition_version(path: str) -> int | None:
-    for part in path.split("/"):
-        if part.startswith("_v="):
-            return int(part[3:])
-    return None
-
-
 def _align(df: DataFrame, schema: T.StructType) -> DataFrame:
     have = {c.lower(): c for c in df.columns}
     return df.select([(F.col(have[f.name.lower()]) if f.name.lower() in have else F.lit(None))

@@ -378,7 +378,7 @@ def employment_current(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def as_of_version(spark: SparkSession, tables: str, version: int = 7) -> DataFrame:
-    return build_history(spark, tables).as_of(version)
+    return build_history(spark, tables, until=version).as_of(version)
 
 
 def as_of_timestamp(spark: SparkSession, tables: str, instant: str = "2024-03-15") -> DataFrame:

@@ -67,18 +67,21 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def drain(query: StreamingQuery, timeout_s: float = 900.0, poll_s: float = 0.2) -> None:
+def drain(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.2) -> None:
     """Stop an interval-triggered query once its first trigger of this run has completed.
 
     Without a file limit per trigger, that trigger takes every file that had
     landed when the query started, so the backlog is processed; later data
-    waits for the next run.
+    waits for the next run.  With a timeout, a trigger that takes longer is
+    stopped and raises TimeoutError.
     """
     import time
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline and query.exception() is None:
-        if query.recentProgress and not query.status.get("isTriggerActive", False):
-            break
+    start = time.monotonic()
+    while query.exception() is None and not (
+            query.recentProgress and not query.status.get("isTriggerActive", False)):
+        if timeout_s is not None and time.monotonic() - start > timeout_s:
+            query.stop()
+            raise TimeoutError(f"stream {query.name or query.id} had not finished its first trigger in {timeout_s} s")
         time.sleep(poll_s)
     query.stop()
     error = query.exception()

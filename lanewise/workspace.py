@@ -101,19 +101,3 @@ def swap_in(spark: SparkSession, staged: str, target: str, aside: str | None = N
             fs.rename(kept_path, target_path)
         raise RuntimeError(f"could not move {staged} to {target}")
     return kept if had_target else ""
-
-
-def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, bytes) of the Parquet data files under a folder, recursively."""
-    fs, hpath = _fs(spark, path)
-    out = []
-    if not fs.exists(hpath):
-        return out
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath().toString()
-        name = st.getPath().getName()
-        if name.endswith(".parquet") and not name.startswith((".", "_")) and "/_" not in p.split(path, 1)[-1]:
-            out.append((p, int(st.getLen())))
-    return out

@@ -18,14 +18,14 @@ def _rows(df):
 def test_insert_update_delete_sequence(spark):
     empty = spark.createDataFrame([], EMP)
     batch = spark.createDataFrame([
-        ("Bachelor", 1, 4500, 500, "IT", "Male", D, 1), ("Master", 2, 6500, 500, "Finance", "Female", D, 2),
-        ("High School", 3, 3500, 500, "Retail", "Male", D, 3), ("PhD", 4, 5500, 500, "Healthcare", "Female", D, 4),
+        ("PhD", 31, 12, 3, "Fishing", None, D, 7), ("None", 32, 0, 8, "Mining", "Female", D, 2),
+        ("PhD", 33, 40, 1, None, "Male", D, 2), ("Diploma", 34, 77, 5, "Fishing", "Male", D, None),
     ], EMP)
     t = changes.insert_rows(empty, batch)
     t = changes.update_where(t, F.col("Education_Level") == "PhD", {"Industry": F.lit("Finance")})
     t = changes.delete_where(t, F.col("dense_rank") == 2)
     assert [(r["Line_Number"], r["Industry"]) for r in t.orderBy("Line_Number").collect()] == [
-        (1, "IT"), (3, "Retail"), (4, "Finance")]
+        (31, "Finance"), (34, "Fishing")]
 
 
 def test_null_predicates_leave_rows_untouched(spark):
@@ -42,30 +42,19 @@ def test_update_sees_old_row_for_every_assignment(spark):
 
 
 def test_merge_upsert(spark):
-    target = spark.createDataFrame([
-        ("Bachelor", 100, 1500, 1500, "Networking", "Male", D, 1),
-        ("Master", 101, 2500, 2000, "Networking", "Female", D, 2),
-        ("PhD", 200, 1, 1, "Networking", "Male", D, 9),       # target only: stays
-        ("PhD", None, 7, 7, "Networking", "Male", D, 9),      # NULL key never matches
-    ], EMP)
-    source = spark.createDataFrame([
-        ("Bachelor", 100, 4500, 500, "Networking", "Male", D, 1),
-        ("Master", 101, 6500, None, "Networking", "Female", D, 2),   # NULL replaces a value
-        ("Master", 103, 5500, 500, "Networking", "Female", D, 3),
-        ("Master", 103, 5500, 500, "Networking", "Female", D, 3),    # exact repeat counts once
-        ("Other", None, 1, 1, "Networking", "Male", D, 5),           # NULL key is inserted
-    ], EMP)
-    got = _rows(changes.merge_upsert(target, source, "Line_Number"))
-    assert got == sorted([
-        ("Bachelor", 100, 4500, 500, "Networking", "Male", D, 1),
-        ("Master", 101, 6500, None, "Networking", "Female", D, 2),
-        ("Master", 103, 5500, 500, "Networking", "Female", D, 3),
-        ("PhD", 200, 1, 1, "Networking", "Male", D, 9),
-        ("PhD", None, 7, 7, "Networking", "Male", D, 9),
-        ("Other", None, 1, 1, "Networking", "Male", D, 5),
-    ], key=repr)
-    again = changes.merge_upsert(changes.merge_upsert(target, source, "Line_Number"), source, "Line_Number")
-    assert _rows(again.filter("Line_Number IS NOT NULL")) == [r for r in got if r[1] is not None]
+    def row(line, employed, industry="Fishing", unemployed=4):
+        return ("Diploma", line, employed, unemployed, industry, "Female", D, 6)
+
+    target = [row(8, 20), row(9, 21), row(9, 22), row(12, 23, "Mining"), row(None, 24)]
+    source = [
+        row(8, 30, None),                 # NULL replaces a value
+        row(9, 31),                       # both target rows of the line change
+        row(15, 32), row(15, 32),         # an exact repeat counts once
+        row(None, 33),                    # NULL never matches: inserted
+    ]
+    got = changes.merge_upsert(spark.createDataFrame(target, EMP), spark.createDataFrame(source, EMP), "Line_Number")
+    assert _rows(got) == sorted([row(8, 30, None), row(9, 31), row(9, 31), row(12, 23, "Mining"), row(None, 24),
+                                 row(15, 32), row(None, 33)], key=repr)
 
 
 def test_merge_refuses_conflicting_source_rows(spark):

@@ -98,7 +98,7 @@ def test_restore_then_compact_keep_every_version(spark, built):
     assert table.current().columns == J.schemas.EMPLOYMENT_COLUMNS
     files_before = table.file_profile().count()
     assert table.compact() == last + 2
-    assert table.file_profile().count() <= files_before
+    assert table.file_profile().count() < files_before
     assert _rows(table.current()) == model.rows(1)
     for version in [v for v in (0, 5, 7, 12) if v <= last]:
         assert _rows(table.as_of(version)) == model.rows(version), version
@@ -113,6 +113,7 @@ def test_purge_guard_and_result(spark, built):
     expired = model.retired(now)
     result = table.purge(0, now, guard=False)
     assert result["purged"] == len(expired)
+    assert table.purge(0, now, guard=False)["purged"] == 0
     assert result["oldest_readable_version"] == max(r[2] for r in expired)
     assert _rows(table.current()) == model.rows(_last(model))
     assert [r[0] for r in table.history().collect()] == list(range(_last(model), -1, -1))

@@ -117,3 +117,32 @@ def test_roads_names_and_types(spark, tmp_path):
     assert got[3][:2] == got[4][:2] == got[5][:2] == ("NA", "NA")
     assert spark.table(e.table("bronze", "raw_roads")).count() == 6
     assert spark.table(e.table("silver", "silver_roads")).count() == 5
+
+
+def test_silver_keeps_every_distinct_row_over_many_small_batches(spark, env):
+    e, landing = env
+    for i in range(5):
+        land(landing, f"{i}.csv", [line(i), line(100)])
+    medallion.load_bronze_traffic(spark, e, landing, clock=CLOCK2, max_files_per_trigger=1)
+    medallion.load_silver_traffic(spark, e, clock=CLOCK2, max_files_per_trigger=1)
+    land(landing, "late.csv", [line(7)])
+    earlier = CLOCK2 - _dt.timedelta(seconds=3)      # a clock that was set back
+    medallion.load_bronze_traffic(spark, e, landing, clock=earlier)
+    medallion.load_silver_traffic(spark, e, clock=earlier)
+    found = sorted(r[0] for r in spark.table(e.table("silver", "silver_traffic")).select("Record_ID").collect())
+    assert found == [0, 1, 2, 3, 4, 7, 100]
+
+
+def test_bronze_loads_all_files_or_none_and_keeps_quotes(spark, env):
+    e, landing = env
+    table = e.table("bronze", "raw_traffic")
+    land(landing, "a.csv", [line(1, junction='"The ""Old"", Mill"')])
+    medallion.load_bronze_traffic(spark, e, landing, clock=CLOCK1)
+    assert [tuple(r) for r in spark.table(table).select("Start_junction_road_name", "Latitude").collect()] == [
+        ('The "Old", Mill', 51.5)]
+    land(landing, "b.csv", [line(2)])
+    land(landing, "c.csv", [line(3, junction="x" * 300)])
+    with pytest.raises(Exception, match="longer than"):
+        medallion.load_bronze_traffic(spark, e, landing, clock=CLOCK2)
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 1

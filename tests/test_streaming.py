@@ -1,5 +1,8 @@
 """Running totals published per trigger survive a restart and count every row once."""
 
+import time
+
+import pytest
 
 from lanewise import workspace
 from lanewise.operators import tables
@@ -41,3 +44,15 @@ def test_region_distinct_records(spark, tmp_path):
          .trigger(availableNow=True).start())
     sinks.run_to_end(q)
     assert dict(spark.table("records_test").collect()) == {1: 2, None: 1, 2: 1}
+
+
+def test_interval_run_that_takes_too_long_raises(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+
+    def slow(batch, epoch):
+        time.sleep(4)
+
+    query = sinks.replace_each_trigger(stream, slow, str(tmp_path / "progress"), sinks.ONCE_EVERY, "1 hour", "append")
+    with pytest.raises(TimeoutError):
+        sinks.drain(query, timeout_s=1)
