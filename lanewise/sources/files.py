@@ -17,8 +17,12 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with column names from the header and every column a string."""
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    """CSV with column names from the header and every column a string; quoted fields may hold line breaks.
+
+    White space stays as it is, and an empty field is NULL.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("inferSchema", False).csv(path))
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
