@@ -20,7 +20,7 @@ from lanewise.llm.scratch import stage
 from lanewise.tables_dir import read
 
 #: Cells aimed at and the most pivots; own vectors of a cell that one task compares, and vectors compared at a time.
-MOST_PIVOTS, PER_CELL, BLOCK = 1024, 4096, 1024
+MOST_PIVOTS, PER_CELL, BLOCK = 1024, 8192, 1024
 
 
 def usable(vector: str) -> F.Column:
