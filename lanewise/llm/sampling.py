@@ -14,10 +14,12 @@ def fold(id_col: str | Column, folds: int) -> Column:
 
 def sample_per_class(rows: DataFrame, label: str, per_class: int, max_chars: int = 50_000,
                      keep: list[str] | None = None) -> pd.DataFrame:
-    """About ``per_class`` rows (``text``, ``label`` and ``keep``) of each label value, picked by a hash of the text.
+    """About ``per_class`` rows (``text``, ``label`` and ``keep``) of each label value, picked by a hash of id and text.
 
-    Rows without a label or text and texts over ``max_chars`` are not sampled, so
-    what reaches the driver is bounded by the number of label values.
+    Copies of a text under different ids are drawn one by one, however many there
+    are.  Rows without a label or text and texts over ``max_chars`` are not
+    sampled, and never more than twice the wanted rows are taken, so what reaches
+    the driver is bounded by the number of label values.
     """
     columns = [label, "text", *(keep or [])]
     rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
@@ -25,6 +27,6 @@ def sample_per_class(rows: DataFrame, label: str, per_class: int, max_chars: int
     if not counts:
         return pd.DataFrame({c: [] for c in columns})
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_class / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    picked = rows.where(draw < share[F.col(label)]).select(columns).toPandas()
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
+    picked = rows.where(draw < share[F.col(label)]).select(columns).limit(2 * per_class * len(counts)).toPandas()
     return picked.sort_values([label, "text"], ignore_index=True)
