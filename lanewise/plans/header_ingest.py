@@ -1,10 +1,10 @@
 """Incremental ingest of landed CSV files bound by their own headers, with schema drift.
 
 A checkpointed stream of landed lines hands each micro-batch (the lines of
-the files that arrived since the last run) to ``foreachBatch``.  The batch is
-numbered, split into headers and data lines, bound by header, and written to
-its own ``batch_id=N`` folder with overwrite, so a retried batch replaces its
-own output instead of doubling it.  Files are never re-read: the stream's
+the files that arrived since the last run) to ``foreachBatch``.  The batch's
+files are grouped by header, read under that header's layout, and written to
+the batch's own ``batch_id=N`` folder, so a retried batch replaces its own
+output instead of doubling it.  Files are never re-read: the stream's
 checkpoint records which files each batch took.
 
 Schema drift (files whose headers add, drop, reorder or re-case columns) is
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,15 +66,18 @@ TRAFFIC_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.TRAFFIC_HEADE
 ROADS_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.ROAD_HEADERS]
 
 
+def no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
+    return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+
+
 def bind_batch(lines: DataFrame, columns: list[str], landing_times: DataFrame | None = None) -> DataFrame:
     """Bind one batch of landed lines to ``columns`` (all STRING) by each file's header."""
-    numbered = landed.number_lines(lines, landing_times)
-    headers, data = landed.split_header(numbered)
-    layouts = {}
-    for h in landed.distinct_headers(headers):
-        names = [schemas.header_to_column(f) for f in landed.header_fields(h)]
-        layouts[h] = [n if n in columns else None for n in names]
-    return landed.bind_by_header(data, layouts, columns).select(columns)
+    parts = [no_rows(lines.sparkSession, columns)]
+    for header, files in landed.by_header(landed.landed_files(lines, landing_times)).items():
+        names = [schemas.header_to_column(f) for f in landed.header_fields(header)]
+        parts.append(landed.read_fields(lines.sparkSession, files).select(
+            [(landed.field(names.index(c)) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]))
+    return landed.union_all(parts)
 
 
 def ingest_by_header(lines: DataFrame, output: str, checkpoint: str, columns: list[str],
@@ -85,11 +88,7 @@ def ingest_by_header(lines: DataFrame, output: str, checkpoint: str, columns: li
     times as their landing times, where those are known separately.
     """
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            _write_batch_output(bind_batch(batch, columns, landing_times), output, epoch)
-        finally:
-            batch.unpersist()
+        _write_batch_output(bind_batch(batch, columns, landing_times), output, epoch)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     sinks.run_to_end(writer.trigger(availableNow=True).start())
@@ -103,6 +102,10 @@ class DriftOptions:
     hints: dict[str, str] = field(default_factory=dict)   # column -> Spark type of a typed column
     rescue: bool = True                                    # keep a _rescued_data column
 
+    def hint(self, column: str) -> str | None:
+        """The type hinted for a column; names match without regard to case."""
+        return {name.lower(): hint for name, hint in self.hints.items()}.get(column.lower())
+
 
 class SchemaLog:
     """Numbered column lists of a source, kept as JSON lines."""
@@ -171,74 +174,48 @@ def _typed(raw, type_name: str | None):
 def drift_batch(lines: DataFrame, known: list[str], options: DriftOptions,
                 landing_times: DataFrame | None = None):
     """Rows of one batch under the drift mode; returns (rows, versions to record, columns, error)."""
-    numbered = landed.number_lines(lines, landing_times)
-    headers, data = landed.split_header(numbered)
-    order = landed.headers_by_first_file(headers)
+    files = landed.landed_files(lines, landing_times)
+    order = [(header, group[0].landed_at, group[0].name) for header, group in landed.by_header(files).items()]
     versions, columns, cutoff, refused = evolve(known, order, options.mode)
     if options.mode in (RESCUE, NONE, FAIL_ON_NEW_COLUMNS) and known:
         columns = list(known)
-    by_lower = {c.lower(): c for c in columns}
-    layouts, rescue_keys = {}, {}
-    for header, _, _ in order:
-        fields = landed.header_fields(header)
-        names, extra = [], []
-        for i, f in enumerate(fields):
-            canonical = by_lower.get(f.lower())
-            if canonical is not None and canonical not in names:
-                names.append(canonical)
-            else:
-                names.append(None)
-                if canonical is None:
-                    extra.append((f, i))
-        layouts[header] = names
-        rescue_keys[header] = extra
+    error = None
     if cutoff is not None:
-        data = data.filter(F.struct(F.col("landed_at"), F.col("file_path"))
-                           < F.struct(F.lit(cutoff[0]), F.lit(cutoff[1])))
-    width = max((len(v) for v in layouts.values()), default=1)
-    parsed = landed.parsed_fields(data, width)
-    out = []
-    rescued_entries: dict[str, list] = {h: [] for h in layouts}
+        files = [f for f in files if (f.landed_at, f.name) < cutoff]
+        error = NewColumnsError(f"new columns {', '.join(refused)} in {cutoff[1]}; the schema is "
+                                f"{', '.join(columns)}")
+    parts = [no_rows(lines.sparkSession, []).select(_bound([], columns, options))]
+    for header, group in landed.by_header(files).items():
+        fields = landed.header_fields(header)
+        parts.append(landed.read_fields(lines.sparkSession, group).select(_bound(fields, columns, options)))
+    return landed.union_all(parts), versions, columns, error
+
+
+def _bound(fields: list[str], columns: list[str], options: DriftOptions) -> list[Column]:
+    """The output columns for files with the header ``fields``; names match without regard to case."""
+    lower = [f.lower() for f in fields]
+    out, kept_aside = [], []
     for name in columns:
-        positions = {h: names.index(name) for h, names in layouts.items() if name in names}
-        raw = landed.field_of(positions)
-        hint = options.hints.get(name) or options.hints.get(name.lower())
+        at = lower.index(name.lower()) if name.lower() in lower else None
+        raw = F.lit(None).cast("string") if at is None else landed.field(at)
+        hint = options.hint(name)
         value = _typed(raw, hint)
         out.append(value.alias(name))
-        if hint is not None and options.rescue:
-            for h, pos in positions.items():
-                spelled = landed.header_fields(h)[pos]
-                cell = F.col(f"_f.c{pos}")
-                rescued_entries[h].append((spelled, F.when(cell.isNotNull() & _typed(cell, hint).isNull(), cell)))
-    if options.rescue:
-        if options.mode == RESCUE:
-            for h, extra in rescue_keys.items():
-                rescued_entries[h].extend((f, F.col(f"_f.c{i}")) for f, i in extra)
-        out.append(_rescued_column(rescued_entries).alias(RESCUED))
-    rows = parsed.select(out)
-    error = None
-    if refused:
-        error = NewColumnsError(f"new columns {', '.join(refused)} in {cutoff[1]}; the schema is "
-                                f"{', '.join(columns)}")
-    return rows, versions, columns, error
+        if hint is not None and at is not None:
+            kept_aside.append((fields[at], F.when(value.isNull(), raw)))
+    if options.mode == RESCUE:
+        have = {c.lower() for c in columns}
+        kept_aside += [(f, landed.field(i)) for i, f in enumerate(fields) if f.lower() not in have]
+    return out + ([_rescued(kept_aside).alias(RESCUED)] if options.rescue else [])
 
 
-def _rescued_column(entries: dict[str, list]):
+def _rescued(entries: list[tuple[str, Column]]) -> Column:
     """JSON object of the values a row could not keep, keys sorted, NULL when there is none."""
-    expr = None
-    for header, pairs in entries.items():
-        pairs = sorted(pairs, key=lambda p: p[0])
-        if pairs:
-            kv = []
-            for k, v in pairs:
-                kv.extend([F.lit(k), v])
-            m = F.map_filter(F.create_map(*kv), lambda k, v: v.isNotNull())
-            value = F.when(F.size(m) > 0, F.to_json(m))
-        else:
-            value = F.lit(None).cast("string")
-        branch = F.col("header") == F.lit(header)
-        expr = F.when(branch, value) if expr is None else expr.when(branch, value)
-    return expr if expr is not None else F.lit(None).cast("string")
+    if not entries:
+        return F.lit(None).cast("string")
+    pairs = [x for name, value in sorted(entries, key=lambda e: e[0]) for x in (F.lit(name), value)]
+    kept = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+    return F.when(F.size(kept) > 0, F.to_json(kept))
 
 
 def ingest_drifting(lines: DataFrame, output: str, checkpoint: str, schema_log: str,
@@ -249,19 +226,15 @@ def ingest_drifting(lines: DataFrame, output: str, checkpoint: str, schema_log:
         log = SchemaLog(spark, schema_log)
         history = log.versions()
         known = history[-1]["columns"] if history else []
-        batch = batch.persist()
-        try:
-            rows, versions, columns, error = drift_batch(batch, known, options, landing_times)
-            next_version = (history[-1]["version"] + 1) if history else 0
-            for v in versions:
-                v["version"] = next_version
-                next_version += 1
-            log.record(versions)
-            _write_batch_output(rows, output, epoch)
-            if error is not None:
-                raise error
-        finally:
-            batch.unpersist()
+        rows, versions, columns, error = drift_batch(batch, known, options, landing_times)
+        next_version = (history[-1]["version"] + 1) if history else 0
+        for v in versions:
+            v["version"] = next_version
+            next_version += 1
+        log.record(versions)
+        _write_batch_output(rows, output, epoch)
+        if error is not None:
+            raise error
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     try:
@@ -281,7 +254,7 @@ def output_schema(spark: SparkSession, schema_log: str, options: DriftOptions) -
         columns = versions[0]["columns"]
     fields = []
     for c in columns:
-        hint = options.hints.get(c) or options.hints.get(c.lower())
+        hint = options.hint(c)
         fields.append(T.StructField(c, T.DataType.fromDDL(hint) if hint else T.StringType()))
     if options.rescue:
         fields.append(T.StructField(RESCUED, T.StringType()))

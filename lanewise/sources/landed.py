@@ -1,11 +1,11 @@
 """Landed files as numbered lines, and CSV bound by each file's own header.
 
 Spark's CSV reader binds fields by position under one schema, which misreads
-files whose headers list the columns in another order.  Here every file is
-read as text lines; each line gets its 1-based position in its file; the
-first line of each file is its header; and each data line is parsed with
-``from_csv`` and bound to names through its own file's header.  The only
-driver-side work is on the distinct header lines, which are few.
+files whose headers list the columns in another order.  Here one scan finds each
+file's header, files are grouped by header, and Spark's CSV reader reads each
+group under that header's layout.  No line is shuffled, so a file of any size is
+read in as many splits as it has.  The driver sees one row per landed file, as
+Spark's own file listing does; ``max_files_per_trigger`` bounds them in a stream.
 
 Line positions are exact without a per-file sort: within one file split, rows
 keep file order and carry consecutive ``monotonically_increasing_id`` values,
@@ -17,6 +17,11 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +31,10 @@ CSV_OPTIONS = {"escape": '"'}
 
 def landed_lines(spark: SparkSession, landing: str, stream: bool = False,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of every file under ``landing``: file_path, landed_at, block_start, value.
+    """Lines of every file under ``landing``: path, file_path, landed_at, block_start, value.
 
-    ``landed_at`` is the file's modification time.  With ``stream`` each file
+    ``path`` is where the file lies; ``file_path`` starts out equal and may be
+    replaced by the name to report.  ``landed_at`` is its modification time.  With ``stream`` each file
     is picked up once, by the micro-batch that first sees it.
     """
     reader = spark.readStream if stream else spark.read
@@ -36,19 +42,18 @@ def landed_lines(spark: SparkSession, landing: str, stream: bool = False,
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         "value")
 
 
-def number_lines(lines: DataFrame, landing_times: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the 1-based position of each line in its file (batch DataFrames).
 
     ``lines`` must come straight from a file scan (column changes are fine,
-    joins or shuffles are not), since positions follow scan order.  When
-    ``landing_times`` (file_path, landed_at) is given it replaces each file's
-    landing time after numbering.
+    joins or shuffles are not), since positions follow scan order.
     """
     tagged = lines.withColumn("_id", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_path", "block_start").agg(
@@ -56,22 +61,37 @@ def number_lines(lines: DataFrame, landing_times: DataFrame | None = None) -> Da
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = (tagged.join(splits.select("file_path", "block_start", "_first", "_before"),
-                            ["file_path", "block_start"])
-                .withColumn("line_no", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int"))
-                .drop("_id", "_first", "_before"))
-    if landing_times is not None:
-        numbered = numbered.drop("landed_at").join(landing_times.select("file_path", "landed_at"), "file_path")
-    return numbered
+    return (tagged.join(splits.select("file_path", "block_start", "_first", "_before"),
+                        ["file_path", "block_start"])
+            .withColumn("line_no", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int"))
+            .drop("_id", "_first", "_before"))
+
+
+@dataclass(frozen=True)
+class LandedFile:
+    """One landed CSV file: where it lies, the name to report, when it landed and its header line."""
 
+    path: str
+    name: str
+    landed_at: datetime
+    header: str
 
-def split_header(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(headers, data): one header row per file, and the file's non-empty data lines with it."""
-    headers = numbered.filter(F.col("line_no") == 1).select(
-        "file_path", "landed_at", F.col("value").alias("header"))
-    data = (numbered.filter((F.col("line_no") > 1) & (F.col("value") != ""))
-            .join(headers.select("file_path", "header"), "file_path"))
-    return headers, data
+
+def landed_files(lines: DataFrame, landing_times: DataFrame | None = None) -> list[LandedFile]:
+    """The files that ``lines`` come from, in landing order (ties by name); empty files are left out.
+
+    The header is a file's first line that is not blank.  ``landing_times``
+    (file_path, landed_at) replaces modification times; a file that it lacks
+    keeps its own.
+    """
+    starts = lines.where((F.col("block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+    files = (starts.withColumn("_id", F.monotonically_increasing_id()).groupBy("path", "file_path")
+             .agg(F.min("landed_at").alias("landed_at"), F.min_by("value", "_id").alias("header")))
+    if landing_times is not None:
+        known = landing_times.groupBy("file_path").agg(F.min("landed_at").alias("_known"))
+        files = files.join(known, "file_path", "left").withColumn("landed_at", F.coalesce("_known", "landed_at"))
+    rows = files.select("path", "file_path", "landed_at", "header").collect()
+    return sorted((LandedFile(*r) for r in rows), key=lambda f: (f.landed_at, f.name))
 
 
 def header_fields(header: str) -> list[str]:
@@ -79,49 +99,29 @@ def header_fields(header: str) -> list[str]:
     return next(csv.reader(io.StringIO(header))) if header else []
 
 
-def parsed_fields(data: DataFrame, width: int) -> DataFrame:
-    """Parse each data line into string fields ``_f.c0 .. _f.c{width-1}`` (empty -> NULL)."""
-    schema = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
-    return data.withColumn("_f", F.from_csv(F.col("value"), schema, CSV_OPTIONS))
+def by_header(files: list[LandedFile]) -> dict[str, list[LandedFile]]:
+    """Files grouped by header line, headers in the order they first landed."""
+    groups: dict[str, list[LandedFile]] = {}
+    for f in files:
+        groups.setdefault(f.header, []).append(f)
+    return groups
 
 
-def field_of(header_positions: dict[str, int]) -> Column:
-    """The field at each header's position of one column, NULL where a header lacks it."""
-    expr = None
-    for header, pos in header_positions.items():
-        branch = F.col("header") == F.lit(header)
-        value = F.col(f"_f.c{pos}")
-        expr = F.when(branch, value) if expr is None else expr.when(branch, value)
-    return expr if expr is not None else F.lit(None).cast("string")
+def field(position: int) -> Column:
+    """The field at a position of the rows that ``read_fields`` returns."""
+    return F.col(f"c{position}")
 
 
-def bind_by_header(data: DataFrame, layouts: dict[str, list[str | None]], columns: list[str]) -> DataFrame:
-    """Bind parsed fields to ``columns`` through each header's layout.
+def read_fields(spark: SparkSession, files: list[LandedFile]) -> DataFrame:
+    """Data rows of files that share a header: string columns c0, c1, ... by position.
 
-    ``layouts`` maps a header line to the output name of each of its fields
-    (None for a field to drop).  Columns a header lacks read NULL.
+    Empty fields read NULL, as do those a short line lacks; blank lines are skipped.
     """
-    width = max((len(v) for v in layouts.values()), default=1)
-    parsed = parsed_fields(data, width)
-    out = []
-    for name in columns:
-        positions = {h: names.index(name) for h, names in layouts.items() if name in names}
-        out.append(field_of(positions).alias(name))
-    return parsed.select(*out, "file_path", "landed_at")
-
-
-def distinct_headers(headers: DataFrame) -> list[str]:
-    return [r[0] for r in headers.select("header").distinct().collect()]
+    schema = ", ".join(f"c{i} STRING" for i in range(len(header_fields(files[0].header))))
+    # Reader paths are patterns, so characters with a meaning in patterns are escaped.
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(f.path)) for f in files]
+    return (spark.read.schema(schema).options(header=True, recursiveFileLookup=True, **CSV_OPTIONS).csv(paths))
 
 
-def headers_by_first_file(headers: DataFrame) -> list[tuple[str, object, str]]:
-    """(header, landed_at, file_path) of the first file showing each distinct header, in landing order.
-
-    Only the first appearance of a header can change a schema, so the driver
-    sees one row per distinct header, not one per file.
-    """
-    first = (headers.groupBy("header")
-             .agg(F.min(F.struct("landed_at", "file_path")).alias("first"))
-             .select("header", "first.landed_at", "first.file_path")
-             .orderBy("landed_at", "file_path").collect())
-    return [(r[0], r[1], r[2]) for r in first]
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

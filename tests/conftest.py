@@ -6,6 +6,8 @@ sf0.01 and sf0.1).
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -32,6 +34,13 @@ def spark():
     session.stop()
 
 
+def plan_of(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

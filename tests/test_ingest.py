@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.plans import header_ingest
 from lanewise.plans.header_ingest import DriftOptions
 from lanewise.sources import landed
+from tests.conftest import plan_of
 
 UTC = _dt.timezone.utc
 
@@ -64,6 +65,31 @@ def test_fields_bind_by_each_files_header(spark, tmp_path):
                     ("3", None, None)]
 
 
+def test_files_without_a_known_landing_time_are_loaded(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_files(root, [("known", "Road ID\n1\n"), ("un{known} [1]+50%", "\nRoad ID\n2\n\n3\n"), ("empty", "")])
+    known = times(spark, [("known", _dt.datetime(2024, 1, 1, tzinfo=UTC))])
+    rows = header_ingest.bind_batch(lines_of(spark, root, False), ["Road_ID"], known)
+    assert sorted(r[0] for r in rows.collect()) == ["1", "2", "3"]
+
+
+def test_header_binding_shuffles_no_lines(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_files(root, [("one", "a,b\n1,2\n"), ("two", "b,a\n2,1\n")])
+    bound = header_ingest.bind_batch(lines_of(spark, root, False), ["a", "b"])
+    assert [tuple(r) for r in bound.collect()] == [("1", "2")] * 2
+    plan = plan_of(bound)
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_hints_match_without_regard_to_case(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_files(root, [("one", "Country,CITIZENS\nA,3000000000\nB,many\n")])
+    rows, _, columns, _ = header_ingest.drift_batch(lines_of(spark, root, False), [], DriftOptions(hints=HINT))
+    assert columns == ["Country", "CITIZENS"]
+    assert sorted((tuple(r) for r in rows.collect())) == [("A", 3000000000, None), ("B", None, '{"CITIZENS":"many"}')]
+
+
 DRIFT_FILES = [("f1", "Country,Citizens\nA,10\n"), ("f2", "Citizens,Country,Capital\n20,B,X\nmany,C,Y\n")]
 DRIFT_TIMES = [("f1", _dt.datetime(2024, 1, 1, tzinfo=UTC)), ("f2", _dt.datetime(2024, 2, 1, tzinfo=UTC))]
 

@@ -1,18 +1,8 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
-import contextlib
-import io
-
 from lanewise.operators import joins
 from lanewise.plans import employment_jobs, traffic_reports, traffic_tables
-from tests.conftest import data_dir
-
-
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
+from tests.conftest import data_dir, plan_of
 
 
 def test_record_range_reaches_the_parquet_scan(spark):
