@@ -121,7 +121,8 @@ def rewrite_in_place(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Replace the folder ``path`` with ``df``, which may read from it.
 
     The rows are written to a staging folder first, then swapped in by
-    renames, so the path holds all old rows or all new ones at every moment.
+    renames.  If the job dies between them, ``read_replaceable`` puts the new rows
+    in place, so it always finds all old rows or all new ones.
     """
     staged = workspace.new_run_dir(spark, "staged")
     df.write.parquet(staged)
@@ -129,9 +130,15 @@ def rewrite_in_place(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def read_replaceable(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder that jobs replace in place, first finishing a replacement that was stopped midway."""
+    workspace.finish_swap(spark, path)
+    return spark.read.parquet(path)
+
+
 def rewrite_filtered(spark: SparkSession, path: str, condition) -> DataFrame:
     """Replace a Parquet dataset by the subset of its rows that meet ``condition``."""
-    return rewrite_in_place(spark, spark.read.parquet(path).filter(condition), path)
+    return rewrite_in_place(spark, read_replaceable(spark, path).filter(condition), path)
 
 
 def table_location(spark: SparkSession, table: str) -> str:

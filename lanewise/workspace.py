@@ -80,24 +80,39 @@ def set_aside(spark: SparkSession, path: str, aside_root: str) -> None:
         move(spark, path, f"{aside_root.rstrip('/')}/{uuid.uuid4().hex[:12]}")
 
 
+def _rename(spark: SparkSession, source: str, destination: str) -> bool:
+    fs, path = _fs(spark, source)
+    return bool(fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(destination)))
+
+
+def _incoming(target: str) -> str:
+    """Where complete new content waits to become ``target``; readers of the parent folder skip it."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/.{name}.incoming"
+
+
 def swap_in(spark: SparkSession, staged: str, target: str, aside: str | None = None) -> str:
     """Put the folder ``staged`` at ``target`` by renames.
 
-    The previous content of ``target`` is moved aside (and kept) first; if the
-    second rename fails it is moved back, so ``target`` always holds either
-    all old rows or all new ones.  Returns where the old content was kept.
+    The new content first moves beside the target, then the old content is moved
+    aside (and kept), then the new takes its place.  Should the job die before the
+    last step, ``finish_swap`` does it.  Returns where the old content was kept.
     """
-    fs, target_path = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
+    incoming = _incoming(target)
+    set_aside(spark, incoming, f"{incoming}-unused")
+    move(spark, staged, incoming)
     kept = aside or f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
-    kept_path = jvm.org.apache.hadoop.fs.Path(kept)
-    fs.mkdirs(kept_path.getParent())
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    had_target = fs.exists(target_path)
-    if had_target and not fs.rename(target_path, kept_path):
-        raise RuntimeError(f"could not move {target} aside")
-    if not fs.rename(staged_path, target_path):
+    had_target = path_exists(spark, target)
+    if had_target:
+        move(spark, target, kept)
+    if not _rename(spark, incoming, target):
         if had_target:
-            fs.rename(kept_path, target_path)
+            _rename(spark, kept, target)
         raise RuntimeError(f"could not move {staged} to {target}")
     return kept if had_target else ""
+
+
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Complete a ``swap_in`` that was stopped after the old content left ``target``."""
+    if not path_exists(spark, target) and path_exists(spark, _incoming(target)):
+        move(spark, _incoming(target), target)

@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from lanewise import workspace
+from lanewise.operators import tables
 
 
 def _write(folder, name, text):
@@ -28,6 +31,22 @@ def test_swap_in_without_a_target(spark, tmp_path):
     assert os.listdir(tmp_path / "table") == ["new.txt"]
 
 
+def test_a_replacement_stopped_midway_is_finished_on_the_next_read(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "numbers")
+    spark.range(10).write.parquet(path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(workspace, "_rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            tables.rewrite_filtered(spark, path, "id < 3")
+    assert not os.path.exists(path)
+    assert tables.read_replaceable(spark, path).count() == 3
+    assert tables.rewrite_filtered(spark, path, "id < 2").count() == 2
+
+
 def test_set_aside_moves_instead_of_deleting(spark, tmp_path):
     batch = str(tmp_path / "out" / "batch_id=0")
     _write(batch, "part.parquet", "x")
