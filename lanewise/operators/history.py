@@ -63,7 +63,7 @@ def collected_instant(ts: _dt.datetime) -> _dt.datetime:
     return ts.astimezone(_dt.timezone.utc)
 
 
-def _as_utc(ts) -> _dt.datetime:
+def as_utc(ts) -> _dt.datetime:
     if isinstance(ts, str):
         text = ts.strip().replace("Z", "+00:00")
         ts = _dt.datetime.fromisoformat(text) if "T" in text or ":" in text else \
@@ -88,6 +88,7 @@ class VersionedTable:
         self._log_cache: list[dict] | None = None
         self._oldest_cache: int | None = None
         self.stopped: Exception | None = None
+        workspace.finish_swaps(spark, self.rows_path)  # of a purge that was stopped
 
     # --- creation --------------------------------------------------------------------------
 
@@ -98,7 +99,7 @@ class VersionedTable:
         table = cls(spark, path)
         if workspace.path_exists(spark, table.log_path):
             raise VersionError(f"{path} already has a history")
-        table._commit(operation, _as_utc(committed_at or workspace.utc_now()), df.schema,
+        table._commit(operation, as_utc(committed_at or workspace.utc_now()), df.schema,
                       added=df, retired=None, base_version=0, expected_version=0)
         return table
 
@@ -191,9 +192,9 @@ class VersionedTable:
 
     def version_at(self, instant) -> int:
         """The latest version committed at or before ``instant`` (ISO text, date or datetime)."""
-        t = _as_utc(instant)
+        t = as_utc(instant)
         eligible = [e["version"] for e in self.entries()
-                    if _as_utc(e["committed_at"]) <= t]
+                    if as_utc(e["committed_at"]) <= t]
         if not eligible:
             raise VersionError(f"no version committed at or before {t.isoformat()}")
         return max(eligible)
@@ -263,13 +264,13 @@ class VersionedTable:
     def insert(self, rows: DataFrame, committed_at=None, operation: str = "insert") -> int:
         """Append rows (by name; missing columns NULL; new columns widen the schema)."""
         schema = self._widened(rows.schema)
-        return self._commit(operation, _as_utc(committed_at or workspace.utc_now()), schema,
+        return self._commit(operation, as_utc(committed_at or workspace.utc_now()), schema,
                             added=_align(rows, schema), retired=None)
 
     def delete_keys(self, keys: DataFrame, key: str, committed_at=None) -> int:
         """Remove every current row whose ``key`` is listed; unknown keys are ignored."""
         hit = self.live_row_versions(self.latest_version(), keys, key)
-        return self._commit("delete", _as_utc(committed_at or workspace.utc_now()), self._latest_schema(),
+        return self._commit("delete", as_utc(committed_at or workspace.utc_now()), self._latest_schema(),
                             added=None, retired=hit)
 
     def update_from(self, source: DataFrame, key: str, committed_at=None, operation: str = "update",
@@ -294,7 +295,7 @@ class VersionedTable:
                 present = hit.select(key).distinct()
                 added = added.unionByName(
                     src.join(present, key, "left_anti").select([f.name for f in schema.fields]))
-            return self._commit(operation, _as_utc(committed_at or workspace.utc_now()), schema,
+            return self._commit(operation, as_utc(committed_at or workspace.utc_now()), schema,
                                 added=added, retired=hit)
         finally:
             hit.unpersist()
@@ -309,7 +310,7 @@ class VersionedTable:
         schema = self.schema_at(version)
         back = old.join(now.select(ROW_KEY), ROW_KEY, "left_anti")
         drop = now.join(old.select(ROW_KEY), ROW_KEY, "left_anti")
-        return self._commit("restore", _as_utc(committed_at or workspace.utc_now()), schema,
+        return self._commit("restore", as_utc(committed_at or workspace.utc_now()), schema,
                             added=back.select([f.name for f in schema.fields]), retired=drop)
 
     def compact(self, committed_at=None, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -327,7 +328,7 @@ class VersionedTable:
         files = max(1, min(math.ceil((stored["bytes"] or 0) / target_file_bytes), stored["files"] - 1))
         schema = self._latest_schema()
         version = latest + 1
-        return self._commit("compact", _as_utc(committed_at or workspace.utc_now()), schema,
+        return self._commit("compact", as_utc(committed_at or workspace.utc_now()), schema,
                             added=live.select([f.name for f in schema.fields]).repartition(files),
                             retired=live.select(ROW_KEY), base_version=version,
                             expected_version=version, data_change=False)
@@ -336,8 +337,8 @@ class VersionedTable:
 
     def expired_row_versions(self, retain_hours: float = DEFAULT_RETENTION_HOURS, now=None) -> DataFrame:
         """Row versions still stored that a version committed at or before ``now - retain_hours`` retired."""
-        cutoff = _as_utc(now or workspace.utc_now()) - _dt.timedelta(hours=retain_hours)
-        old_enough = [e["version"] for e in self.entries() if _as_utc(e["committed_at"]) <= cutoff]
+        cutoff = as_utc(now or workspace.utc_now()) - _dt.timedelta(hours=retain_hours)
+        old_enough = [e["version"] for e in self.entries() if as_utc(e["committed_at"]) <= cutoff]
         retired = self._retired().filter(F.col("_retired_v").isin(old_enough) if old_enough else F.lit(False))
         return retired.join(self._rows().select(ROW_KEY), ROW_KEY, "left_semi").withColumnRenamed(
             "_retired_v", "removed_in_version")
@@ -361,24 +362,26 @@ class VersionedTable:
             raise RetentionGuard(f"retention of {retain_hours} hours is below the {DEFAULT_RETENTION_HOURS}"
                                  " hour guard; turn the guard off to allow it")
         expired = self.expired_row_versions(retain_hours, now).cache()
-        stats = expired.agg(F.count(F.lit(1)).alias("n"), F.max("removed_in_version").alias("newest"),
-                            F.collect_set("_v").alias("parts")).first()
-        purged, newest = stats["n"], stats["newest"] or 0
-        # Recorded first: should the purge stop midway, no version is read that lost rows.
-        oldest = max(newest, self.oldest_readable_version())
-        self.spark.createDataFrame(
-            [(_as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
-            PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
-        self._oldest_cache = None
-        for v in sorted(stats["parts"] or []):
-            part = f"{self.rows_path}/_v={v}"
-            keep = (self.spark.read.parquet(part).withColumn("_v", F.lit(v))
-                    .join(expired.filter(F.col("_v") == v).select(ROW_KEY), ROW_KEY, "left_anti")
-                    .drop("_v"))
-            staged = workspace.new_run_dir(self.spark, "purge")
-            keep.write.parquet(staged)
-            workspace.swap_in(self.spark, staged, part, aside=f"{self.path}/_purged/{uuid.uuid4().hex[:12]}")
-        expired.unpersist()
+        try:
+            stats = expired.agg(F.count(F.lit(1)).alias("n"), F.max("removed_in_version").alias("newest"),
+                                F.collect_set("_v").alias("parts")).first()
+            purged, newest = stats["n"], stats["newest"] or 0
+            # Recorded first: should the purge stop midway, no version is read that lost rows.
+            oldest = max(newest, self.oldest_readable_version())
+            self.spark.createDataFrame(
+                [(as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
+                PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
+            self._oldest_cache = None
+            for v in sorted(stats["parts"] or []):
+                part = f"{self.rows_path}/_v={v}"
+                keep = (self.spark.read.parquet(part).withColumn("_v", F.lit(v))
+                        .join(expired.filter(F.col("_v") == v).select(ROW_KEY), ROW_KEY, "left_anti")
+                        .drop("_v"))
+                staged = workspace.new_run_dir(self.spark, "purge")
+                keep.write.parquet(staged)
+                workspace.swap_in(self.spark, staged, part, aside=f"{self.path}/_purged/{uuid.uuid4().hex[:12]}")
+        finally:
+            expired.unpersist()  # else a retry would be given the rows of the stopped attempt
         return {"purged": int(purged), "oldest_readable_version": int(newest)}
 
     # --- files -----------------------------------------------------------------------------

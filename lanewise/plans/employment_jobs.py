@@ -382,7 +382,9 @@ def as_of_version(spark: SparkSession, tables: str, version: int = 7) -> DataFra
 
 
 def as_of_timestamp(spark: SparkSession, tables: str, instant: str = "2024-03-15") -> DataFrame:
-    return build_history(spark, tables).as_of_timestamp(instant)
+    """Rows as they were at ``instant``; later change batches are not applied."""
+    due = [no for no, _, at in batches(spark, tables) if at <= history.as_utc(instant)]
+    return build_history(spark, tables, until=max(due, default=0)).as_of_timestamp(instant)
 
 
 def table_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -390,7 +392,7 @@ def table_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def version_changes(spark: SparkSession, tables: str, version: int = 9) -> DataFrame:
-    return build_history(spark, tables).changes(version)
+    return build_history(spark, tables, until=version).changes(version)
 
 
 def restore_version(spark: SparkSession, tables: str, version: int = 1) -> DataFrame:

@@ -116,3 +116,11 @@ def finish_swap(spark: SparkSession, target: str) -> None:
     """Complete a ``swap_in`` that was stopped after the old content left ``target``."""
     if not path_exists(spark, target) and path_exists(spark, _incoming(target)):
         move(spark, _incoming(target), target)
+
+
+def finish_swaps(spark: SparkSession, parent: str) -> None:
+    """``finish_swap`` for every folder directly under ``parent`` that has new content waiting."""
+    fs, pattern = _fs(spark, f"{parent.rstrip('/')}/.*.incoming")
+    for found in fs.globStatus(pattern) or []:
+        name = found.getPath().getName()
+        finish_swap(spark, f"{parent.rstrip('/')}/{name[1:-len('.incoming')]}")

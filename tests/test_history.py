@@ -3,7 +3,9 @@
 import datetime as _dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from lanewise import workspace
 from lanewise.operators import changes, history
 from lanewise.plans import employment_jobs as J
 from tests.conftest import data_dir
@@ -121,6 +123,26 @@ def test_purge_guard_and_result(spark, built):
         table.as_of(result["oldest_readable_version"] - 1)
 
 
+def test_a_stopped_purge_loses_no_current_row(spark, monkeypatch):
+    path, now = workspace.new_run_dir(spark, "stopped-purge"), _dt.datetime(2024, 5, 1, tzinfo=UTC)
+    rows = spark.range(6).select(F.col("id").alias("k"))
+    table = history.VersionedTable.create(spark, path, rows, committed_at=_dt.datetime(2024, 1, 1, tzinfo=UTC))
+    table.delete_keys(rows.where("k < 2"), "k", _dt.datetime(2024, 1, 2, tzinfo=UTC))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(workspace, "_rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.purge(0, now, guard=False)
+    reopened = history.VersionedTable(spark, path)
+    assert sorted(r["k"] for r in reopened.current().collect()) == [2, 3, 4, 5]
+    with pytest.raises(history.VersionError):
+        reopened.as_of(0)
+    assert reopened.purge(0, now, guard=False)["purged"] == 0
+
+
 def test_batch_audit(spark, built):
     tables = built[0]
     model = Model(tables, skip_conflicts=True)
