@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.sampling import fold, sample_per_class
+from lanewise.llm.sampling import fold, sample_labelled, sample_per_class
 from lanewise.llm.texts import with_computed
 from lanewise.tables_dir import read
 
@@ -95,8 +95,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityMod
     docs = docs.where(fold("doc_id", 5) != 0).select("doc_id", "text")
     labels = labels.where(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     prior = labels.agg(F.avg("quality")).first()[0]
-    good = docs.join(labels.where("quality = 1"), "doc_id")
-    good = sample_per_class(good, "quality", sample)["text"]
+    good = sample_labelled(docs, labels.where("quality = 1"), "quality", sample)["text"]
     mixed = sample_per_class(docs.withColumn("any", F.lit(0)), "any", sample)["text"]
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(len(features(None)), np.float32), 0.0)
