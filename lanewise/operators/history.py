@@ -23,7 +23,7 @@ import json
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -386,6 +386,20 @@ class VersionedTable:
 
     # --- files -----------------------------------------------------------------------------
 
+    def version_sizes(self) -> DataFrame:
+        """Per version its ``row_count``, the ``rows_written`` by it and the ``bytes_written`` still stored.
+
+        Rows come from the log; sizes from the data files' own metadata, so no row is read.
+        """
+        files = self._rows().select(F.col("_v").alias("version"), F.col("_metadata.file_path").alias("path"),
+                                    F.col("_metadata.file_size").alias("bytes")).distinct()
+        stored = files.groupBy("version").agg(F.sum("bytes").alias("bytes"))
+        so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # one row per version
+        counts = self.log().select("version", F.sum(F.col("rows_added") - F.col("rows_removed")).over(so_far).alias("row_count"),
+                                   F.col("rows_added").alias("rows_written"))
+        return counts.join(stored, "version", "left").select(
+            "version", "row_count", "rows_written", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes_written"))
+
     def file_profile(self, version: int | None = None) -> DataFrame:
         """Data files holding a version's rows (latest by default): path, rows, bytes."""
         version = self.latest_version() if version is None else version

@@ -422,12 +422,29 @@ def compact_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Files holding the current rows, before and after compaction: stage, file, rows, bytes."""
+    """Files holding the current rows before and after the changes, a purge and a compaction: stage, file, rows, bytes.
+
+    Each stage is stored as it is taken, since a purge replaces files.
+    """
     table = all_batches_applied(build_history(spark, tables))
-    before = table.file_profile().withColumn("stage", F.lit("after changes"))
+    profile = workspace.new_run_dir(spark, "file-profile")
+
+    def take(stage: str, version: int | None = None) -> None:
+        files = table.file_profile(version).withColumn("stage", F.lit(stage))
+        files.select("stage", "file_path", "rows", "file_bytes").write.mode("append").parquet(profile)
+
+    take("before changes", 0)
+    take("after changes")
+    table.purge(retain_hours=0.0, guard=False)
+    take("after purge")
     table.compact()
-    after = table.file_profile().withColumn("stage", F.lit("after compaction"))
-    return before.unionByName(after).select("stage", "file_path", "rows", "file_bytes")
+    take("after compaction")
+    return spark.read.parquet(profile)
+
+
+def history_version_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and bytes of every version committed, to plan retention and compaction."""
+    return build_history(spark, tables).version_sizes()
 
 
 def change_batch_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,8 @@ back at the start of every batch, so they survive restarts.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import timezone
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,19 +66,27 @@ def read_output(spark: SparkSession, output: str, schema: T.StructType | None =
 
 TRAFFIC_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.TRAFFIC_HEADERS]
 ROADS_DL_COLUMNS = [schemas.header_to_column(h) for h in schemas.ROAD_HEADERS]
+#: UTC month in which the file that holds a row landed, kept beside the columns of a raw table.
+LANDING_MONTH = "landing_month"
 
 
 def no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
 
 
-def bind_batch(lines: DataFrame, columns: list[str], landing_times: DataFrame | None = None) -> DataFrame:
-    """Bind one batch of landed lines to ``columns`` (all STRING) by each file's header."""
-    parts = [no_rows(lines.sparkSession, columns)]
+def bind_batch(lines: DataFrame, columns: list[str], landing_times: DataFrame | None = None,
+               landing_month: bool = False) -> DataFrame:
+    """Bind one batch of landed lines to ``columns`` (all STRING) by each file's header; ``landing_month`` adds that column."""
+    parts = [no_rows(lines.sparkSession, columns + [LANDING_MONTH] * landing_month)]
     for header, files in landed.by_header(landed.landed_files(lines, landing_times)).items():
         names = [schemas.header_to_column(f) for f in landed.header_fields(header)]
-        parts.append(landed.read_fields(lines.sparkSession, files).select(
-            [(landed.field(names.index(c)) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]))
+        bound = [(landed.field(names.index(c)) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
+        if not landing_month:
+            parts.append(landed.read_fields(lines.sparkSession, files).select(bound))
+            continue
+        # Files come in landing order, so those of a month stand together.
+        for month, group in groupby(files, lambda f: f.landed_at.astimezone(timezone.utc).strftime("%Y-%m")):
+            parts.append(landed.read_fields(lines.sparkSession, list(group)).select(*bound, F.lit(month).alias(LANDING_MONTH)))
     return landed.union_all(parts)
 
 
@@ -88,7 +98,7 @@ def ingest_by_header(lines: DataFrame, output: str, checkpoint: str, columns: li
     times as their landing times, where those are known separately.
     """
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        _write_batch_output(bind_batch(batch, columns, landing_times), output, epoch)
+        _write_batch_output(bind_batch(batch, columns, landing_times, landing_month=True), output, epoch)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     sinks.run_to_end(writer.trigger(availableNow=True).start())
@@ -263,7 +273,6 @@ def output_schema(spark: SparkSession, schema_log: str, options: DriftOptions) -
 
 # --- type inference ----------------------------------------------------------------------------
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -280,7 +289,7 @@ def infer_types(rows: DataFrame, columns: list[str]) -> DataFrame:
             F.count_if(present).alias(f"n{i}"),
             F.count_if(present & ~(v.rlike(_INTEGER) & v.try_cast("int").isNotNull())).alias(f"i{i}"),
             F.count_if(present & ~(v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())).alias(f"l{i}"),
-            F.count_if(present & ~v.rlike(_DECIMAL)).alias(f"d{i}"),
+            F.count_if(present & ~v.rlike(parsing.DECIMAL_TEXT)).alias(f"d{i}"),
         ]
     stats = rows.agg(*aggs)
     parts = []

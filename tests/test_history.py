@@ -55,6 +55,17 @@ def test_every_version_reads_as_the_model(built):
         assert _rows(table.as_of(version)) == model.rows(version), version
 
 
+def test_sizes_of_every_version(built):
+    _, table, model, _ = built
+    sizes = {r["version"]: r for r in table.version_sizes().collect()}
+    added = {r["version"]: r["rows_added"] for r in table.history().collect()}
+    assert set(sizes) == set(range(_last(model) + 1))
+    for version, r in sizes.items():
+        assert r["row_count"] == len(model.rows(version))
+        assert r["rows_written"] == added[version]
+        assert (r["bytes_written"] > 0) == (added[version] > 0)
+
+
 def test_history_counts_and_order(built):
     _, table, model, _ = built
     got = [tuple(r) for r in table.history().collect()]
