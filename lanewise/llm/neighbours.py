@@ -3,7 +3,9 @@
 Vectors of length one are assigned to their nearest pivot.  By the triangle
 inequality, two vectors within a distance r can only be parted by a boundary
 that both are close to, so a vector also visits every cell whose boundary is
-within r.  Each cell then joins on its own.
+within r.  Each cell then compares its own vectors with its visitors.  In many
+dimensions most vectors are close to most boundaries, so a cell can be visited by
+nearly all of them: both sides are compared in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from lanewise.llm.components import components, local_roots
 from lanewise.llm.scratch import stage
 from lanewise.tables_dir import read
 
-#: Cells aimed at and the most pivots; own vectors of a cell that one task compares, and vectors compared at a time.
+#: The most pivots; a cell's own vectors, and as many visitors, that a task holds at once; visitors compared at a time.
 MOST_PIVOTS, PER_CELL, BLOCK = 1024, 8192, 1024
 
 
@@ -66,7 +68,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
 
 
 def _similar(distinct: DataFrame, count: int, least_cosine: float) -> DataFrame:
-    """For each node and cell it visits, the copies within reach there and the smallest node it is linked to."""
+    """For each node and part it meets, the copies within reach there and the smallest node it is linked to."""
     reach = np.sqrt(max(0.0, 2 - 2 * least_cosine)) + 1e-9
     n_pivots = int(min(MOST_PIVOTS, max(8, count // PER_CELL)))
     picked = distinct.where(F.pmod(F.xxhash64("content"), F.lit(max(1, count // (8 * n_pivots)))) == 0)
@@ -82,33 +84,47 @@ def _similar(distinct: DataFrame, count: int, least_cosine: float) -> DataFrame:
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            home, near = cells_of(unit(rows["embedding"]))
-            at, cell = np.nonzero(near)
-            yield rows.iloc[at].assign(cell=cell.astype(np.int32), own=home[at] == cell)
-
-    schema = "content string, node long, embedding array<double>, copies long, cell int, own boolean"
-    placed = stage(distinct.mapInPandas(assign, schema), "vector-cells").drop("content")
-    # A crowded cell is split by its own vectors; every vector that visits it meets each part.
-    owned = {r["cell"]: r["count"] for r in placed.where("own").groupBy("cell").count().collect()}
-    parts = F.create_map(*[F.lit(x) for c in range(len(pivots)) for x in (c, -(-owned.get(c, 1) // PER_CELL))])
-    placed = placed.withColumn("parts", parts[F.col("cell")]).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        all_units, copies = unit(rows["embedding"]), rows["copies"].to_numpy()
-        own = np.flatnonzero(rows["own"] & (rows["node"] % rows["parts"] == key[1]))
-        n, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for at in range(0, len(rows), BLOCK):
-            near = all_units[at:at + BLOCK] @ all_units[own].T >= least_cosine
-            near |= own[None] == np.arange(at, at + len(near))[:, None]
-            n[at:at + BLOCK] = near @ copies[own]
-            x, y = np.nonzero(near)
-            roots = local_roots(len(rows), x + at, own[y], roots)
-        kept = n > 0
-        return pd.DataFrame({"node": rows["node"][kept], "root": rows["node"].to_numpy()[roots[kept]], "n": n[kept]})
-
-    return placed.groupBy("cell", "part").applyInPandas(join, "node long, root long, n long")
+            if len(rows):
+                home, near = cells_of(unit(rows["embedding"]))
+                yield rows.assign(home=home.astype(np.int32), cells=[np.flatnonzero(n).astype(np.int32) for n in near])
+
+    schema = "content string, node long, embedding array<double>, copies long, home int, cells array<int>"
+    placed = stage(distinct.mapInPandas(assign, schema), "vector-cells")
+    visits = placed.withColumn("cell", F.explode("cells"))
+
+    def parts_of(cells: DataFrame) -> F.Column:
+        held = {r["cell"]: r["count"] for r in cells.groupBy("cell").count().collect()}
+        return F.array(*[F.lit(-(-held.get(c, 1) // PER_CELL)).cast("long") for c in range(len(pivots))])[F.col("cell")]
+
+    # Both a cell's own vectors and its visitors come in parts, and each part of the one meets each part of the other.
+    owners = placed.withColumn("cell", F.col("home"))
+    own_parts, visitor_parts, drawn = parts_of(owners), parts_of(visits), F.xxhash64("content")
+    columns, first = ["node", "embedding", "copies", "cell"], F.lit(0).cast("long")
+    met = owners.select(*columns, F.lit(True).alias("own"), F.pmod(drawn, own_parts).alias("own_part"),
+                        F.explode(F.sequence(first, visitor_parts - 1)).alias("visitor_part"))
+    met = met.unionByName(visits.select(
+        *columns, F.lit(False).alias("own"), F.pmod(drawn, visitor_parts).alias("visitor_part"),
+        F.explode(F.sequence(first, own_parts - 1)).alias("own_part")))
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, at = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        own = rows["own"].to_numpy()
+        n, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        if own.any() and not own.all():
+            units, copies = unit(rows["embedding"]), rows["copies"].to_numpy()[own]
+            owners, owned = units[own].T, at[own]
+            visitors, visiting = units[~own], at[~own]
+            for i in range(0, len(visitors), BLOCK):
+                some = visiting[i:i + BLOCK]
+                near = visitors[i:i + BLOCK] @ owners >= least_cosine
+                near |= some[:, None] == owned
+                n[some] = near @ copies
+                x, y = np.nonzero(near)
+                roots = local_roots(len(nodes), some[x], owned[y], roots)
+        kept = (n > 0) | (roots != np.arange(len(nodes)))
+        return pd.DataFrame({"node": nodes[kept], "root": nodes[roots[kept]], "n": n[kept]})
+
+    return met.groupBy("cell", "own_part", "visitor_part").applyInPandas(join, "node long, root long, n long")
 
 
 def corpus_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

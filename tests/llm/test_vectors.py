@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.accumulators import AccumulatorParam
 
 from lanewise.llm import forest, neighbours
 from lanewise.llm.components import components
@@ -45,6 +46,34 @@ def test_similar_vectors_match_all_pairs(spark):
     assert neighbours.similar_vectors(frame(spark, [])).count() == 0
 
 
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
+def test_similar_vectors_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    held, unit = spark.sparkContext.accumulator(0, Largest()), neighbours.unit
+
+    def measured(vectors):
+        held.add(len(vectors))
+        return unit(vectors)
+
+    rows = frame(spark, made_up())
+    want = sorted(neighbours.similar_vectors(rows).collect())
+    monkeypatch.setattr(neighbours, "PER_CELL", 50)
+    monkeypatch.setattr(neighbours, "MOST_PIVOTS", 8)
+    monkeypatch.setattr(neighbours, "unit", measured)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        assert sorted(neighbours.similar_vectors(rows).collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert 0 < held.value <= 200
+
+
 def test_nearest_finds_most_of_the_true_neighbours(spark):
     rows = made_up(3000)
     table = frame(spark, rows)
