@@ -37,16 +37,28 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def node_name(first_id: F.Column, content: F.Column) -> F.Column:
+    """A name for each distinct vector; names sort by the smallest id that holds it, those without an id last."""
+    return F.concat(F.coalesce(F.lpad(F.hex(first_id.bitwiseXOR(F.lit(-1 << 63))), 16, "0"), F.lit("~" * 16)), content)
+
+
+def first_id_of(node: F.Column) -> F.Column:
+    known = F.when(~node.startswith("~"), F.substring(node, 1, 16))
+    return F.conv(known, 16, -10).cast("long").bitwiseXOR(F.lit(-1 << 63))
+
+
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of each row: others within ``least_cosine``, smallest id reachable.
 
     Equal vectors are compared once and counted as often as they occur.  Vectors
     that are NULL, zero or hold a NULL or non-finite number link with nothing;
-    vectors of different lengths do not link.  Repeated ids count as rows.
+    vectors of different lengths do not link.  Repeated ids count as rows.  Rows
+    without an id link as others do; ``component_id`` is NULL where no row reachable has one.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     good = rows.where(usable("embedding")).select("*", F.sha2(F.col("embedding").cast("string"), 256).alias("content"))
-    distinct = stage(good.groupBy("content").agg(F.min("vec_id").alias("node"), F.first("embedding").alias("embedding"),
+    node = node_name(F.min("vec_id"), F.col("content")).alias("node")
+    distinct = stage(good.groupBy("content").agg(node, F.first("embedding").alias("embedding"),
                                                  F.count("*").alias("copies")), "distinct-vectors")
     sizes = distinct.groupBy(F.size("embedding").alias("n")).count().collect()
     found = [_similar(distinct.where(F.size("embedding") == r["n"]), r["count"], least_cosine) for r in sizes]
@@ -58,10 +70,11 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     links = stage(links, "vector-links")
     groups = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("node").agg(F.sum("n").alias("n"))
-    by_node = stage(counted.join(groups, "node", "left"), "vector-groups")
-    by_content = stage(distinct.select("content", "node").join(by_node, "node"), "vector-groups")
+    first_id = first_id_of(F.coalesce("component", "node")).alias("component_id")
+    by_content = stage(counted.join(groups, "node", "left").select(
+        F.substring("node", 17, 64).alias("content"), "n", first_id), "vector-groups")
     known = good.select("vec_id", "content").join(by_content, "content").select(
-        "vec_id", (F.col("n") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        "vec_id", (F.col("n") - 1).alias("n_links"), "component_id")
     rest = rows.where(~usable("embedding")).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                                     F.col("vec_id").alias("component_id"))
     return known.unionByName(rest)
@@ -88,7 +101,7 @@ def _similar(distinct: DataFrame, count: int, least_cosine: float) -> DataFrame:
                 home, near = cells_of(unit(rows["embedding"]))
                 yield rows.assign(home=home.astype(np.int32), cells=[np.flatnonzero(n).astype(np.int32) for n in near])
 
-    schema = "content string, node long, embedding array<double>, copies long, home int, cells array<int>"
+    schema = "content string, node string, embedding array<double>, copies long, home int, cells array<int>"
     placed = stage(distinct.mapInPandas(assign, schema), "vector-cells")
     visits = placed.withColumn("cell", F.explode("cells"))
 
@@ -124,10 +137,10 @@ def _similar(distinct: DataFrame, count: int, least_cosine: float) -> DataFrame:
         kept = (n > 0) | (roots != np.arange(len(nodes)))
         return pd.DataFrame({"node": nodes[kept], "root": nodes[roots[kept]], "n": n[kept]})
 
-    return met.groupBy("cell", "own_part", "visitor_part").applyInPandas(join, "node long, root long, n long")
+    return met.groupBy("cell", "own_part", "visitor_part").applyInPandas(join, "node string, root string, n long")
 
 
 def corpus_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more and keep the first of each group."""
     found = similar_vectors(read(spark, tables_dir, "embeddings"))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -74,6 +74,15 @@ def test_similar_vectors_are_compared_in_parts_of_bounded_size(spark, monkeypatc
     assert 0 < held.value <= 200
 
 
+def test_similar_vectors_without_an_id_or_with_a_repeated_one_are_kept(spark):
+    rows = [(None, [1.0, 0.0]), (-4, [1.0, 0.1]), (7, [1.0, 0.0]), (None, [1.0, 0.2]), (None, [0.0, -1.0]), (None, None),
+            (9, [-1.0, 0.0]), (9, [0.0, 1.0]), (11, [0.1, 1.0])]
+    found = neighbours.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        (None, 3, -4), (-4, 3, -4), (7, 3, -4), (None, 3, -4), (None, 0, None), (None, 0, None),
+        (9, 0, 9), (9, 1, 9), (11, 1, 9)], key=repr)
+
+
 def test_nearest_finds_most_of_the_true_neighbours(spark):
     rows = made_up(3000)
     table = frame(spark, rows)
