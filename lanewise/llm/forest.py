@@ -9,6 +9,7 @@ the stretches it matches hold enough candidates, which are then measured.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -53,17 +54,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12
     Both tables hold ``vec_id`` and ``embedding``; a query never finds rows of its
     own id.  The trees' stretches together hold at least ``visited`` times as many
     rows as the table, so it sets recall against work.  Equal distances go to the
-    smaller id.  Rows without an id, and vectors that are NULL, zero, hold a NULL
-    or non-finite number or differ in length from the first, take no part.
+    smaller id.  Rows without an id, and vectors that are NULL, zero or hold a NULL
+    or non-finite number, take no part.  Vectors are sought among those of their length.
     """
     vectors, queries = (t.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), "embedding") for t in (vectors, queries))
     size = F.size("embedding")
-    widths = vectors.groupBy(size.alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if widths is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    vectors, queries, total = vectors.where(size == widths["n"]), queries.where(size == widths["n"]), widths["count"]
+    found = [_nearest(vectors.where(size == r["n"]), queries.where(size == r["n"]), r["count"], k, trees, visited)
+             for r in vectors.groupBy(size.alias("n")).count().orderBy("n").collect()]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, total: int, k: int, trees: int, visited: float) -> DataFrame:
+    """``nearest`` among ``total`` usable vectors of one length."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total // SAMPLE))) == 0
     hashes = Hashes(as_array(vectors.where(draw | (F.lit(total) < 100)).limit(2 * SAMPLE).toPandas()["embedding"]), trees)
 

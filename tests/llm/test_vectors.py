@@ -103,6 +103,13 @@ def test_nearest_finds_most_of_the_true_neighbours(spark):
     assert forest.nearest(few, few).count() == 6
 
 
+def test_nearest_searches_vectors_of_every_length(spark):
+    rows = [[float(i), 1.0] for i in range(5)] + [[float(i), 1.0, 1.0] for i in range(3)] + [[1.0]]
+    table = frame(spark, rows)
+    found = forest.nearest(table, table, k=1).collect()
+    assert {r["query_id"]: r["vec_id"] for r in found} == {0: 1, 1: 0, 2: 1, 3: 2, 4: 3, 5: 6, 6: 5, 7: 6}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(5, 5), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
