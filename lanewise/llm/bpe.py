@@ -15,7 +15,10 @@ from lanewise.tables_dir import read
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """All rows and columns of ``docs`` with the token ``ids`` of the whole ``text``; none for a missing or empty one."""
+    """All rows and columns of ``docs`` with the token ``ids`` of the whole ``text``; none for a missing or empty one.
+
+    Repeated rows get equal ids, and an empty table stays empty. A column of ``docs`` named ``ids`` is replaced.
+    """
     tokenizer = read_tokenizer(tokenizer_path)
     return with_computed(docs, lambda texts: [(encoder(tokenizer).encode(t),) for t in texts], {"ids": pa.list_(pa.int32())})
 

@@ -17,13 +17,15 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from lanewise.llm.hashing import Stretches
+from lanewise.llm.hashing import mixed
 
 #: White space beyond ASCII; its last byte may also end a letter.
 WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 #: Slots for pieces, and ids remembered by one worker before it starts afresh, which bound its memory.
 SLOTS, REMEMBERED_IDS = 1 << 21, 1 << 23
+#: Masks that leave the first n of eight bytes.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -59,11 +61,18 @@ def forced_cuts(tokenizer: Tokenizer) -> np.ndarray:
     return cuts
 
 
+def eight_bytes(data: bytes) -> np.ndarray:
+    """The eight bytes from every position of ``data`` on as one number each, zeros after its end."""
+    held = data + bytes(8)
+    return np.ndarray(len(data) + 1, "<u8", held, strides=(1,))
+
+
 class FragmentEncoder:
     """Encodes texts exactly as the tokenizer does without its added specials, through forced cuts.
 
-    Pieces are told apart by a 64-bit hash.  Each hash has one slot, which holds
-    where the piece's ids lie in one long array; the latest piece keeps the slot.
+    A piece has one slot, found by a hash, which holds where its ids lie in one long
+    array; the latest piece keeps the slot.  What tells pieces apart is their bytes:
+    length, first eight and last eight settle those up to sixteen, longer ones are kept whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -74,14 +83,13 @@ class FragmentEncoder:
         cuts = forced_cuts(self.tokenizer)
         self.cuts = cuts.reshape(-1)
         self.ascii_cuts = np.where(np.arange(256)[:, None] < 128, cuts, False).reshape(-1)
-        self.values = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
         self.ids = np.zeros(REMEMBERED_IDS, np.uint32)
         self.forget()
 
     def forget(self) -> None:
         self.used = 0
-        self.keys = np.zeros(SLOTS, np.uint64)
-        self.starts, self.counts = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+        self.known = np.zeros(SLOTS, [("head", np.uint64), ("tail", np.uint64), ("size", np.int64), ("start", np.int32), ("count", np.int32)])
+        self.long: dict[int, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text as unsigned 32-bit integers; none for a missing or empty one."""
@@ -92,15 +100,20 @@ class FragmentEncoder:
         table = self.ascii_cuts if len(data) > len(text) and WIDE_SPACE.search(text) else self.cuts
         cuts = np.flatnonzero(table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]) + 1
         begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(data)]])
-        keys = Stretches(self.values[codes])(begin, end)
-        slots = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
-        starts, counts = self.starts[slots], self.counts[slots]
-        new = np.flatnonzero(self.keys[slots] != keys)
+        size, window = end - begin, eight_bytes(data)
+        head = window[begin] & FIRST_BYTES[np.minimum(size, 8)]
+        tail = window[np.maximum(end - 8, begin)] & FIRST_BYTES[np.minimum(size, 8)]
+        slots = (mixed(head, tail) + size.astype(np.uint64) & np.uint64(SLOTS - 1)).astype(np.int64)
+        held = self.known[slots]
+        same = (held["head"] == head) & (held["tail"] == tail) & (held["size"] == size)
+        for i in np.flatnonzero(same & (size > 16)).tolist():
+            same[i] = self.long[slots[i]] == data[begin[i]:end[i]]
+        starts, counts = held["start"], held["count"]
+        new = np.flatnonzero(~same)
         if len(new):
-            _, first, again = np.unique(keys[new], return_index=True, return_inverse=True)
-            first = new[first]
-            pieces = [data[a:b].decode() for a, b in zip(begin[first].tolist(), end[first].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            pieces: dict[bytes, int] = {}
+            again = np.array([pieces.setdefault(data[a:b], len(pieces)) for a, b in zip(begin[new].tolist(), end[new].tolist())])
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
             sizes = np.array([len(x) for x in found])
             total = int(sizes.sum())
             if self.used + total > len(self.ids):
@@ -111,8 +124,11 @@ class FragmentEncoder:
             self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
             at = self.used + np.cumsum(sizes) - sizes
             self.used += total
-            self.keys[slots[first]], self.starts[slots[first]], self.counts[slots[first]] = keys[first], at, sizes
             starts[new], counts[new] = at[again], sizes[again]
+            held["head"], held["tail"], held["size"] = head, tail, size
+            self.known[slots[new]] = held[new]
+            # The slot's last piece, as the line above leaves it.
+            self.long.update((slots[i], data[begin[i]:end[i]]) for i in new[size[new] > 16].tolist())
         before = np.cumsum(counts) - counts
         return self.ids[np.repeat(starts - before, counts) + np.arange(counts.sum())]
 

@@ -17,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.llm.fragments import encoder, read_tokenizer
 from lanewise.llm.scratch import stage
 from lanewise.tables_dir import read
 
-#: Pieces of one length are ranked in so many groups, so that a common length is no hot key.
-RANK_GROUPS = 64
+#: Pieces of one length are ranked in groups of about so many, so that a common length is no hot key.
+PER_GROUP = 20_000
 
 
 def dominating_sets(counts: dict[int, int], size: int) -> list[tuple[int, list[int]]]:
@@ -135,42 +137,56 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int) ->
 
 
 def pack(pieces: DataFrame, size: int) -> DataFrame:
-    """Give each row of ``pieces`` (with a ``length`` of 1 to ``size``) a ``sequence_id`` and an ``offset``.
+    """Give each row of ``pieces`` (``doc_id``, ``piece``, a ``length`` of 1 to ``size``) a ``sequence_id`` and an ``offset``.
 
     All pieces are packed together, whatever task they come from.  Repeated rows
-    are packed as often as they occur; an empty table stays empty.
+    are packed as often as they occur; an empty table stays empty.  Columns of
+    ``pieces`` with the two new names are replaced, all others stay.
     """
-    pieces = pieces.drop("_group", "_rank", "sequence_id", "offset")
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int"))
-    # At most size x RANK_GROUPS rows, however large the corpus.
-    tally = pieces.groupBy("length", "_group").count().toPandas().sort_values(["length", "_group"])
-    first = np.zeros((size + 1, RANK_GROUPS), np.int64)
-    if len(tally):
-        before = tally.groupby("length")["count"].cumsum() - tally["count"]
-        first[tally["length"], tally["_group"]] = before
-    places = plan_sequences(tally.groupby("length")["count"].sum().astype(int).to_dict(), size)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pieces = pieces.drop("sequence_id", "offset")
+    # Full pieces need no partner and no rank: each is a sequence of its own, numbered below zero.
+    full = pieces.where(F.col("length") == size).withColumns(
+        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    rest = pieces.where(F.col("length") < size)
+    counts = {r["length"]: r["count"] for r in rest.groupBy("length").count().collect()}
+    groups = np.array([1 + counts.get(k, 0) // PER_GROUP for k in range(size)])
+    begin = np.cumsum(groups) - groups
+    group = F.element_at(F.lit(begin.tolist()), F.col("length").cast("int") + 1) + F.pmod(
+        F.xxhash64("doc_id", "piece"), F.element_at(F.lit(groups.tolist()), F.col("length").cast("int") + 1))
+    row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns])
+    rest = rest.select(row.alias("row"), "length", group.alias("group"))
+    # One row for each length and each PER_GROUP pieces.
+    held = np.zeros(int(groups.sum()), np.int64)
+    for r in rest.groupBy("group").count().collect():
+        held[r["group"]] = r["count"]
+    before = np.cumsum(held) - held
+    first = before - np.repeat(before[begin], groups)
+    places = plan_sequences(counts, size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            length = rows["length"].to_numpy()
-            rank = first[length, rows["_group"]] + rows["_rank"].to_numpy() - 1
-            sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+            length, group, rank = (rows.column(c).to_numpy() for c in ("length", "group", "rank"))
+            rank = first[group] + rank - 1
+            sequence, offset = np.zeros(len(rank), np.int64), np.zeros(len(rank), np.int64)
             for k in np.unique(length):
                 own, table = np.flatnonzero(length == k), places[k]
-                row = table[np.searchsorted(table[:, 0], rank[own], "right") - 1]
-                nth = rank[own] - row[:, 0]
-                sequence[own] = row[:, 1] + nth // row[:, 2]
-                offset[own] = row[:, 3] + nth % row[:, 2] * k
-            yield rows.drop(columns=["_group", "_rank"]).assign(sequence_id=sequence, offset=offset)
+                place = table[np.searchsorted(table[:, 0], rank[own], "right") - 1]
+                nth = rank[own] - place[:, 0]
+                sequence[own] = place[:, 1] + nth // place[:, 2]
+                offset[own] = place[:, 3] + nth % place[:, 2] * k
+            yield pa.record_batch({"row": rows.column("row"), "sequence_id": pa.array(sequence), "offset": pa.array(offset)})
 
-    ranked = pieces.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32")))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "_group")
-    return ranked.mapInPandas(run, f"{kept}, sequence_id long, offset long")
+    ranked = rest.withColumn("rank", F.row_number().over(
+        Window.partitionBy("group").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))))
+    placed = ranked.mapInArrow(run, StructType([rest.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
+    return full.unionByName(placed.select(*[F.col(f"row.`{c}`") for c in pieces.columns], "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 0) -> DataFrame:
-    """Pieces of all documents with their place in the packed sequences; a missing text is an empty one."""
+    """Pieces of all documents with their place in the packed sequences; a missing text is an empty one.
+
+    A text of any length is tokenised whole. Repeated rows are packed as often as they occur, an empty table gives no rows.
+    """
     return pack(stage(cut_pieces(docs, tokenizer_path, size, end_id), "pieces"), size)
 
 

@@ -152,14 +152,16 @@ def similar_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
     return spread.groupBy("subtree").applyInPandas(links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, most_bits: int = 2, shingle: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, most_bits: int = 2, shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable, for each row.
 
     Texts without words share the fingerprint zero.  Rows without an id keep
-    their fingerprint and get the smallest id of their group, or NULL.
+    their fingerprint and get the smallest id of their group, or NULL.  Repeated
+    rows and rows that share an id each get their own; texts count whole, however
+    long; an empty table gives no rows.  The columns ``keep`` of ``docs`` follow.
     """
-    marks = with_computed(docs.select(F.col("doc_id").cast("long"), "text"), lambda texts: [
-        (int(np.uint64(fingerprint(t, shingle)).astype(np.int64)),) for t in texts], {"print": pa.int64()}, keep=["doc_id"])
+    marks = with_computed(docs.select(F.col("doc_id").cast("long"), "text", *keep), lambda texts: [
+        (int(np.uint64(fingerprint(t, shingle)).astype(np.int64)),) for t in texts], {"print": pa.int64()}, keep=["doc_id", *keep])
     marked = stage(marks, "fingerprints")
     prints = stage(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(similar_fingerprints(prints, most_bits))
@@ -169,7 +171,7 @@ def near_duplicates(docs: DataFrame, most_bits: int = 2, shingle: int = 3) -> Da
     smallest = stage(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-ids")
     named = stage(named.join(smallest, "component").select("print", "component_id"), "fingerprint-ids")
     return marked.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", *keep)
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

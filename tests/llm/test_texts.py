@@ -41,6 +41,14 @@ def odd_texts():
             *[sentence(rng, 80) for _ in range(5)], "日本語 のテキスト", "\x00 nul", None]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_long_pieces_of_equal_ends_keep_their_own_ids(name):
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [one, one.translate({97: 98, 98: 97}), "a" * 8 + "b" * 9 + "a" * 8, "a" * 8 + "c" * 9 + "a" * 8, one]
+    codec = fragments.FragmentEncoder(fragments.read_tokenizer(tokenizer(name)))
+    assert [codec.encode(t).tolist() for t in texts] == [codec.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(max_examples=400, deadline=None)
 @given(text=st.one_of(st.text(max_size=60), st.text(
@@ -201,14 +209,33 @@ def test_languages_of_held_out_texts(spark):
     model = language.fit_on(docs, language.vocabulary_path())
     found = language.identify(docs.where(sampling.fold("doc_id", 4) == 2), model).collect()
     assert found and all(r["lang_pred"] == rows[r["doc_id"]][2] for r in found)
-    odd = [p for p, _ in model.predict(ODD)]
-    assert odd == ["und", "und", "und", "aa", "aa"]
-    assert language.fit_on(docs.limit(0), language.vocabulary_path()).predict(["text"]) == [("und", 0.0)]
-
-
-def test_word_likelihood_sums_all_segmentations():
-    pieces = np.array(sorted(int.from_bytes(p, "big") for p in (b"a", b"b", b"ab", b"ba")), np.uint64)
-    chances = np.append(np.array([0.1, 0.2, 0.3, 0.4]), 0)[:, None]
-    found, lengths = language.lattice([b"aba"], pieces)
-    total = language.forward(found, chances)[0, lengths[0], 0]
-    assert np.isclose(total, 0.1 * 0.2 * 0.1 + 0.3 * 0.1 + 0.1 * 0.4)  # a.b.a, ab.a, a.ba
+    odd = [p for p, _, _ in model.predict([*ODD, "½ ² ٣ _", "Ⅻ kato"])]
+    assert odd == ["und", "und", "und", "aa", "aa", "und", "aa"]
+    assert language.fit_on(docs.limit(0), language.vocabulary_path()).predict(["text"]) == [("und", 0.0, 0.0)]
+    strange = " ".join(["chrząszcz brzmi", "w trzcinie"] * 20)
+    usual = [d for _, _, d in model.predict([rows[1][1], rows[2][1], strange, "strange"])]
+    assert usual[0] > -0.5 and usual[1] > -0.5 and usual[2] < -1
+
+
+def test_word_likelihood_sums_all_segmentations_of_whole_words():
+    pieces = language.Pieces([b"a", b"b", b"ab", b"ba", b"abaabaabaaba"])
+    chances = np.log([[0.1], [0.3], [0.02], [0.2], [0.38]])  # a, ab, the long one, b, ba
+    long = "ab" * 40_000
+    model = language.LanguageModel(["x"], pieces, chances, np.ones((1, 2)))
+    found = model.word_scores(["aba", "abaabaabaaba", long, "a"])
+    assert np.isclose(np.exp(found[0, 0]), 0.1 * 0.2 * 0.1 + 0.3 * 0.1 + 0.1 * 0.38)  # a.b.a, ab.a, a.ba
+    assert np.isclose(np.exp(found[1, 0]), spelt("abaabaabaaba", {"a": 0.1, "ab": 0.3, "abaabaabaaba": 0.02, "b": 0.2, "ba": 0.38}))
+    assert np.isfinite(found[2, 0]) and found[:, 1].tolist() == [3, 12, 80_000, 1]
+
+
+def spelt(word, chances):
+    return sum((p * spelt(word[len(k):], chances) for k, p in chances.items() if word.startswith(k)), float(not word))
+
+
+def test_expected_pieces_add_up_to_every_segmentation():
+    pieces = language.Pieces([b"a", b"b", b"ab", b"ba"])
+    chances = np.log([0.1, 0.3, 0.2, 0.4])  # a, ab, b, ba
+    found = pieces.within([b"aba", b"b"]).expected(chances, np.array([2.0, 3.0]))
+    ways = {"a.b.a": 0.1 * 0.2 * 0.1, "ab.a": 0.3 * 0.1, "a.ba": 0.1 * 0.4}
+    want = {p: 2 * sum(w * k.split(".").count(p) for k, w in ways.items()) / sum(ways.values()) for p in ("a", "ab", "b", "ba")}
+    assert np.allclose(found, [want["a"], want["ab"], want["b"] + 3, want["ba"]])
