@@ -10,17 +10,17 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
                  T.DoubleType, T.DecimalType)
 
 
-def drop_repeats(df: DataFrame, subset: list[str] | None = None, remember: str = "1 day") -> DataFrame:
+def drop_repeats(df: DataFrame, subset: list[str] | None = None, remember: str | None = None) -> DataFrame:
     """Keep one row of each group of rows equal in ``subset`` (all columns by default).
 
-    NULL equals NULL and NaN equals NaN, as in grouping.  On a stream, rows seen
-    are remembered for the time ``remember`` after they were read.  That time is
-    the reader's own clock, not a value of the rows, so no row ever counts as
-    late.  Rows that can only repeat within one load, as those stamped with a run
-    clock, need no longer memory.
+    NULL equals NULL and NaN equals NaN, as in grouping.  A stream remembers every
+    row it has seen.  With ``remember`` it forgets them that long after they were
+    read, by the reader's own clock: enough for rows that can only repeat within one
+    load, as those stamped with a run clock.  ``DistinctTable`` drops copies after any
+    time without such memory.
     """
     cols = subset or df.columns
-    if df.isStreaming:
+    if df.isStreaming and remember is not None:
         return (df.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", remember)
                 .dropDuplicatesWithinWatermark(cols).drop("_read_at"))
     return df.dropDuplicates(cols)
