@@ -70,10 +70,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     source rows (NULL keys too, which never match) are inserted; target rows
     without a match stay.  Exact source repeats count once; two different
     source rows for one key raise before anything is computed.
+
+    The target only ever stands on the streamed side of a join, so a source small
+    enough to broadcast moves no row of it.
     """
     src = cast_to(source, target.schema, by_position=False).dropDuplicates()
     require_unique_source(src, key, distinct=True)
     old, new = target.alias("old"), src.withColumn("_new", F.lit(True)).alias("new")
-    joined = old.join(new, F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer")
-    return joined.select([F.when(F.col("_new"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
-                          for c in target.columns])
+    joined = old.join(new, F.col(f"old.{key}") == F.col(f"new.{key}"), "left")
+    updated = joined.select([F.when(F.col("_new"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
+                             for c in target.columns])
+    present = target.select(key).join(src.select(key), key, "left_semi").distinct()
+    return updated.unionAll(src.join(present, key, "left_anti").select(target.columns))

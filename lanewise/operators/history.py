@@ -14,6 +14,10 @@ appends to ``rows`` and ``retired`` first and to ``log`` last, so the rows of
 a change that fails before its log entry are never read.  Updates, deletes and
 upserts only touch rows whose key occurs in the change (a semi-join), so the
 cost of a change grows with the change, not with the table's history.
+
+Small changes leave small files.  ``merge_small_files`` puts the rows of neighbouring
+versions together in the folder of the first of them, where ``_version`` tells which
+version wrote a row.  Row keys and the log stay, so every version reads as before.
 """
 
 from __future__ import annotations
@@ -88,7 +92,8 @@ class VersionedTable:
         self._log_cache: list[dict] | None = None
         self._oldest_cache: int | None = None
         self.stopped: Exception | None = None
-        workspace.finish_swaps(spark, self.rows_path)  # of a purge that was stopped
+        workspace.finish_swaps(spark, self.rows_path)  # of a purge or merge that was stopped
+        self._set_aside_merged()
 
     # --- creation --------------------------------------------------------------------------
 
@@ -151,10 +156,33 @@ class VersionedTable:
 
     # --- reading ---------------------------------------------------------------------------
 
-    def _rows(self) -> DataFrame:
-        schema = T.StructType(self._all_columns().fields + [
-            T.StructField("_rid", T.LongType()), T.StructField("_v", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.rows_path)
+    def _rows(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """Row versions written from ``first`` to ``last`` (the latest by default), and ``_folder``, whose ``_v`` they lie under.
+
+        Folders that start after ``last`` are not read; none reaches over a version that later ones build on alone.
+        """
+        schema = T.StructType(self._all_columns().fields).add("_rid", "long").add("_version", "integer").add("_v", "integer")
+        last = self.latest_version() if last is None else last
+        rows = self.spark.read.schema(schema).parquet(self.rows_path).where(F.col("_v").between(self._folder_of(first), last))
+        rows = rows.withColumns({"_folder": F.col("_v"), "_v": F.coalesce("_version", "_v")}).drop("_version")
+        return rows.where(F.col("_v").between(first, last))
+
+    def _merged(self) -> list[tuple[int, int, str]]:
+        """(first, last, folder of the replaced files) of every merge: a few names, however long the table."""
+        names = workspace.folder_names(self.spark, f"{self.path}/_merged")
+        return [(*map(int, name.split("-")[:2]), f"{self.path}/_merged/{name}") for name in names]
+
+    def _folder_of(self, version: int) -> int:
+        """The version whose folder holds the rows that ``version`` wrote."""
+        return min([first for first, last, _ in self._merged() if first <= version <= last], default=version)
+
+    def _set_aside_merged(self) -> None:
+        """Move folders out of the way whose rows a merge has put into another one."""
+        merged = self._merged()
+        for name in workspace.folder_names(self.spark, self.rows_path) if merged else []:
+            version = int(name.removeprefix("_v=")) if name.startswith("_v=") else -1
+            for aside in [aside for first, last, aside in merged if first < version <= last][:1]:
+                workspace.move(self.spark, f"{self.rows_path}/{name}", f"{aside}/{name}")
 
     def _retired(self) -> DataFrame:
         schema = T.StructType([T.StructField("_v", T.IntegerType()), T.StructField("_rid", T.LongType()),
@@ -179,7 +207,7 @@ class VersionedTable:
         """
         self._check_readable(version)
         base = self.entry(version)["base_version"]
-        rows = self._rows().filter(F.col("_v").between(base, version))
+        rows = self._rows(base, version).drop("_folder")
         if keys is not None:
             rows = rows.join(keys.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
         gone = self._retired().filter(F.col("_retired_v").between(base, version)).select(ROW_KEY)
@@ -211,14 +239,19 @@ class VersionedTable:
                 .orderBy(F.desc("version")))
 
     def changes(self, version: int) -> DataFrame:
-        """Row versions that ``version`` added and removed, labelled 'added' / 'removed'."""
+        """Row versions that ``version`` added and removed, labelled 'added' / 'removed'.
+
+        Raises for versions up to the newest that lost rows to a purge, since some of theirs may be gone.
+        """
         e = self.entry(version)
+        if version <= self.oldest_readable_version() and self.oldest_readable_version() > 0:
+            raise VersionError(f"rows that version {version} changed were purged")
         cols = [f.name for f in self._all_columns().fields]
         if e["rows_added"] == 0 and e["rows_removed"] == 0:
             return self._rows().limit(0).select(F.lit("added").alias("change"), *cols)
-        added = self._rows().filter(F.col("_v") == version).select(F.lit("added").alias("change"), *cols)
+        added = self._rows(version, version).select(F.lit("added").alias("change"), *cols)
         gone = self._retired().filter(F.col("_retired_v") == version).select(ROW_KEY)
-        removed = (self._rows().filter(F.col("_v") < version).join(gone, ROW_KEY, "left_semi")
+        removed = (self._rows(last=version - 1).join(gone, ROW_KEY, "left_semi")
                    .select(F.lit("removed").alias("change"), *cols))
         return added.unionByName(removed)
 
@@ -322,7 +355,7 @@ class VersionedTable:
         latest = self.latest_version()
         live = self.live_row_versions(latest)
         base = self.entry(latest)["base_version"]
-        stored = (self._rows().filter(F.col("_v") >= base)
+        stored = (self._rows(base)
                   .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
                   .distinct().agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).first())
         files = max(1, min(math.ceil((stored["bytes"] or 0) / target_file_bytes), stored["files"] - 1))
@@ -333,6 +366,35 @@ class VersionedTable:
                             retired=live.select(ROW_KEY), base_version=version,
                             expected_version=version, data_change=False)
 
+    def merge_small_files(self, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the newest small files; returns how many rows were copied for it.
+
+        From the newest version back, each folder joins that holds no more rows than those taken so far.
+        What stays then at least doubles from folder to folder, so files are few, and a row is copied about as
+        often as its folder can double.  Folders of ``target_file_bytes`` or more and that of the base version
+        are left alone.  Replaced files are kept under ``_merged/`` for the operator to reclaim.
+        """
+        base = self.entry(self.latest_version())["base_version"]
+        files = (self._rows(base + 1).groupBy("_folder", F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")).count()
+                 .groupBy("_folder").agg(F.sum("count").alias("rows"), F.sum("bytes").alias("bytes"), F.count("*").alias("files")))
+        taken, rows, size, n_files = [], 0, 0, 0
+        for folder in files.orderBy(F.desc("_folder")).collect():  # a row for each folder
+            if folder["bytes"] >= target_file_bytes or taken and folder["rows"] > rows:
+                break
+            taken.append(folder["_folder"])
+            rows, size, n_files = rows + folder["rows"], size + folder["bytes"], n_files + folder["files"]
+        wanted = math.ceil(size / target_file_bytes)
+        if n_files <= max(wanted, 1):
+            return 0
+        first, last = taken[-1], self.latest_version()
+        merged = self._rows(first, last).drop("_folder").withColumnRenamed("_v", "_version")
+        staged = workspace.new_run_dir(self.spark, "merge")
+        merged.repartition(wanted).write.parquet(staged)
+        aside = f"{self.path}/_merged/{first}-{last}-{uuid.uuid4().hex[:12]}"
+        workspace.swap_in(self.spark, staged, f"{self.rows_path}/_v={first}", aside=f"{aside}/_v={first}")
+        self._set_aside_merged()
+        return rows
+
     # --- retention -------------------------------------------------------------------------
 
     def expired_row_versions(self, retain_hours: float = DEFAULT_RETENTION_HOURS, now=None) -> DataFrame:
@@ -363,20 +425,20 @@ class VersionedTable:
                                  " hour guard; turn the guard off to allow it")
         expired = self.expired_row_versions(retain_hours, now).cache()
         try:
-            stats = expired.agg(F.count(F.lit(1)).alias("n"), F.max("removed_in_version").alias("newest"),
-                                F.collect_set("_v").alias("parts")).first()
+            stats = expired.agg(F.count(F.lit(1)).alias("n"), F.max("removed_in_version").alias("newest")).first()
             purged, newest = stats["n"], stats["newest"] or 0
+            folders = self._rows().join(expired, ROW_KEY, "left_semi").select("_folder").distinct().collect()
             # Recorded first: should the purge stop midway, no version is read that lost rows.
             oldest = max(newest, self.oldest_readable_version())
             self.spark.createDataFrame(
                 [(as_utc(now or workspace.utc_now()), float(retain_hours), int(purged), int(oldest))],
                 PURGE_SCHEMA).coalesce(1).write.mode("append").parquet(self.purge_path)
             self._oldest_cache = None
-            for v in sorted(stats["parts"] or []):
+            for v in sorted(r["_folder"] for r in folders):
                 part = f"{self.rows_path}/_v={v}"
-                keep = (self.spark.read.parquet(part).withColumn("_v", F.lit(v))
-                        .join(expired.filter(F.col("_v") == v).select(ROW_KEY), ROW_KEY, "left_anti")
-                        .drop("_v"))
+                rows = self.spark.read.parquet(part)
+                written_by = F.col("_version") if "_version" in rows.columns else F.lit(v)
+                keep = rows.withColumn("_v", written_by).join(expired.select(ROW_KEY), ROW_KEY, "left_anti").drop("_v")
                 staged = workspace.new_run_dir(self.spark, "purge")
                 keep.write.parquet(staged)
                 workspace.swap_in(self.spark, staged, part, aside=f"{self.path}/_purged/{uuid.uuid4().hex[:12]}")
@@ -389,9 +451,10 @@ class VersionedTable:
     def version_sizes(self) -> DataFrame:
         """Per version its ``row_count``, the ``rows_written`` by it and the ``bytes_written`` still stored.
 
-        Rows come from the log; sizes from the data files' own metadata, so no row is read.
+        Rows come from the log; sizes from the data files' own metadata, so no row is read.  Merged files
+        count for the first version in them.
         """
-        files = self._rows().select(F.col("_v").alias("version"), F.col("_metadata.file_path").alias("path"),
+        files = self._rows().select(F.col("_folder").alias("version"), F.col("_metadata.file_path").alias("path"),
                                     F.col("_metadata.file_size").alias("bytes")).distinct()
         stored = files.groupBy("version").agg(F.sum("bytes").alias("bytes"))
         so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # one row per version
@@ -400,14 +463,17 @@ class VersionedTable:
         return counts.join(stored, "version", "left").select(
             "version", "row_count", "rows_written", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes_written"))
 
+    def files_since(self, version: int) -> int:
+        """How many data files hold rows that ``version`` or a later one wrote."""
+        return self._rows(version).select("_metadata.file_path").distinct().count()
+
     def file_profile(self, version: int | None = None) -> DataFrame:
         """Data files holding a version's rows (latest by default): path, rows, bytes."""
         version = self.latest_version() if version is None else version
         self._check_readable(version)
         base = self.entry(version)["base_version"]
-        rows = (self._rows().select("_v", "_rid", F.col("_metadata.file_path").alias("file_path"),
-                                    F.col("_metadata.file_size").alias("file_bytes"))
-                .filter(F.col("_v").between(base, version)))
+        rows = self._rows(base, version).select("_v", "_rid", F.col("_metadata.file_path").alias("file_path"),
+                                                F.col("_metadata.file_size").alias("file_bytes"))
         gone = self._retired().filter(F.col("_retired_v").between(base, version)).select(ROW_KEY)
         return (rows.join(gone, ROW_KEY, "left_anti")
                 .groupBy("file_path", "file_bytes").agg(F.count(F.lit(1)).alias("rows"))

@@ -8,6 +8,7 @@ folder of the shared root, and returns the table it leaves behind.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from lanewise import schemas, tables_dir, workspace
 from lanewise.operators import changes, history
 from lanewise.operators import tables as tbl
+from lanewise.streaming import change_feed
 
 KEY = "Line_Number"
 SALARY = "Max_Salary_USD"
@@ -333,9 +335,9 @@ def apply_batch(table: history.VersionedTable, batch: DataFrame, op: str, commit
     raise ValueError(f"unknown change operation {op!r}")
 
 
-def build_history(spark: SparkSession, tables: str, until: int | None = None,
-                  audit: list | None = None) -> history.VersionedTable:
-    """Version 0 from employment, then one version per change batch in order.
+def build_history(spark: SparkSession, tables: str, until: int | None = None, audit: list | None = None,
+                  after: Callable[[history.VersionedTable, int], None] = lambda table, version: None) -> history.VersionedTable:
+    """Version 0 from employment, then one version per change batch in order; ``after`` is called with each one made.
 
     A batch with two different rows for one key stops the job before its
     version: the versions committed so far stay readable, and the error is
@@ -343,6 +345,7 @@ def build_history(spark: SparkSession, tables: str, until: int | None = None,
     """
     table = history.VersionedTable.create(spark, workspace.new_run_dir(spark, "employment-history"),
                                           employment(spark, tables), committed_at=BASE_COMMIT)
+    after(table, 0)
     for batch_no, op, committed_at in batches(spark, tables):
         if until is not None and batch_no > until:
             break
@@ -358,10 +361,11 @@ def build_history(spark: SparkSession, tables: str, until: int | None = None,
             if counts["conflicting_keys"] and op in ("update", "merge"):
                 continue  # reported, not applied; later batches are audited against what was applied
         try:
-            apply_batch(table, rows, op, committed_at)
+            version = apply_batch(table, rows, op, committed_at)
         except changes.ConflictingSourceRows as err:
             table.stopped = err
             break
+        after(table, version)
     return table
 
 
@@ -421,6 +425,34 @@ def compact_table(spark: SparkSession, tables: str) -> DataFrame:
     return table.current()
 
 
+def compaction_after_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Small files merged after every change batch: rows, files since the first load, and rows copied, per version."""
+    report = []
+
+    def merge(table: history.VersionedTable, version: int) -> None:
+        if version:
+            copied = table.merge_small_files()
+            report.append((version, table.as_of(version).count(), table.files_since(1), copied))
+
+    build_history(spark, tables, after=merge)
+    return spark.createDataFrame(report, "version INT, row_count BIGINT, files INT, rows_rewritten BIGINT")
+
+
+def employment_change_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every added and removed row, as received by a reader that stops and starts while versions are made."""
+    root = workspace.new_run_dir(spark, "change-feed")
+
+    def follow(table: history.VersionedTable, version: int) -> None:
+        if version % 4 == 0:
+            change_feed.follow(spark, table.path, f"{root}/received", f"{root}/checkpoint")
+
+    table = build_history(spark, tables, after=follow)
+    for _ in range(2):  # the versions left, then nothing new
+        change_feed.follow(spark, table.path, f"{root}/received", f"{root}/checkpoint")
+    columns = T.StructType.fromDDL(f"{employment(spark, tables).schema.toDDL()}, {SALARY} INT")
+    return change_feed.received(spark, f"{root}/received", columns)
+
+
 def file_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Files holding the current rows before and after the changes, a purge and a compaction: stage, file, rows, bytes.
 

@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """Names of what lies directly under ``parent``; none if it does not exist."""
+    fs, pattern = _fs(spark, f"{parent.rstrip('/')}/*")
+    return sorted(found.getPath().getName() for found in fs.globStatus(pattern) or [])
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a folder (creating the destination's parent)."""
     fs, src = _fs(spark, source)

@@ -159,3 +159,65 @@ def test_batch_audit(spark, built):
     model = Model(tables, skip_conflicts=True)
     got = sorted(tuple(r) for r in J.change_batch_audit(spark, tables).collect())
     assert got == sorted(model.audit)
+
+
+def test_small_files_merge_and_every_version_reads_as_before(spark, built):
+    tables, _, model, until = built
+    report = {r["version"]: r for r in J.compaction_after_loads(spark, tables).collect()}
+    added = sum(a for v, _, _, a, _ in model.versions if v)
+    assert set(report) == {v for v, *_ in model.versions if v}
+    assert all(r["files"] <= 5 and r["row_count"] == len(model.rows(v)) for v, r in report.items())
+    assert sum(r["rows_rewritten"] for r in report.values()) <= 4 * added
+    table = J.build_history(spark, tables, until=until, after=lambda table, version: table.merge_small_files())
+    for version in range(_last(model) + 1):
+        assert _rows(table.as_of(version)) == model.rows(version), version
+    assert _rows(table.changes(min(9, _last(model)))) == model.changes(min(9, _last(model)))
+    now = _dt.datetime(2024, 5, 1, tzinfo=UTC)
+    assert table.purge(0, now, guard=False)["purged"] == len(model.retired(now))
+    assert table.purge(0, now, guard=False)["purged"] == 0
+    assert _rows(table.current()) == model.rows(_last(model))
+    assert table.merge_small_files() == 0
+
+
+def test_a_stopped_merge_loses_and_doubles_nothing(spark, monkeypatch):
+    for stop_at in ("_rename", "_set_aside_merged"):
+        path = workspace.new_run_dir(spark, "stopped-merge")
+        table = history.VersionedTable.create(spark, path, spark.range(3).select(F.col("id").alias("k")))
+        for i in range(1, 4):
+            table.insert(spark.range(10 * i, 10 * i + 4).select(F.col("id").alias("k")))
+        want = _rows(table.current())
+
+        def stop(*_):
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched:
+            patched.setattr(workspace if stop_at == "_rename" else history.VersionedTable, stop_at, stop)
+            with pytest.raises(KeyboardInterrupt):
+                table.merge_small_files()
+        assert _rows(history.VersionedTable(spark, path).current()) == want
+
+
+def test_changes_of_purged_versions_raise(spark):
+    path = workspace.new_run_dir(spark, "purged-changes")
+    rows = spark.range(6).select(F.col("id").alias("k"))
+    table = history.VersionedTable.create(spark, path, rows, committed_at=_dt.datetime(2024, 1, 1, tzinfo=UTC))
+    table.delete_keys(rows.where("k < 2"), "k", _dt.datetime(2024, 1, 2, tzinfo=UTC))
+    table.insert(rows.where("k = 1"), _dt.datetime(2024, 1, 3, tzinfo=UTC))
+    counts = {r["version"]: r["rows_added"] + r["rows_removed"] for r in table.history().collect()}
+    assert {v: table.changes(v).count() for v in counts} == counts
+    table.purge(0, _dt.datetime(2024, 5, 1, tzinfo=UTC), guard=False)
+    assert table.changes(2).count() == counts[2]
+    for version in (0, 1):
+        with pytest.raises(history.VersionError):
+            table.changes(version)
+
+
+def test_a_follower_receives_every_change_once(spark, built):
+    tables, _, model, _ = built
+    found = J.employment_change_feed(spark, tables).collect()
+    times = {v: ts for v, ts, *_ in model.versions}
+    assert {(r["version"], history.collected_instant(r["committed_at"])) for r in found} == {
+        (v, times[v].astimezone(UTC)) for v, _, _, a, r in model.versions if a + r}
+    for version in times:
+        got = sorted((tuple(r)[2:] for r in found if r["version"] == version), key=repr)
+        assert [tuple(g[:9]) for g in got] == [tuple(w[:9]) for w in model.changes(version)], version
