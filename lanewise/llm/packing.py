@@ -26,8 +26,8 @@ from lanewise.llm.fragments import encoder, read_tokenizer
 from lanewise.llm.scratch import stage
 from lanewise.tables_dir import read
 
-#: Pieces of one length are ranked in groups of about so many, so that a common length is no hot key.
-PER_GROUP = 20_000
+#: Groups in which pieces are ranked, for each shuffle partition; a length has its share of them, so none is a hot key.
+GROUPS = 4
 
 
 def dominating_sets(counts: dict[int, int], size: int) -> list[tuple[int, list[int]]]:
@@ -149,13 +149,14 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
         {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     rest = pieces.where(F.col("length") < size)
     counts = {r["length"]: r["count"] for r in rest.groupBy("length").count().collect()}
-    groups = np.array([1 + counts.get(k, 0) // PER_GROUP for k in range(size)])
+    most = GROUPS * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = np.array([1 + counts.get(k, 0) * most // max(1, sum(counts.values())) for k in range(size)])
     begin = np.cumsum(groups) - groups
     group = F.element_at(F.lit(begin.tolist()), F.col("length").cast("int") + 1) + F.pmod(
         F.xxhash64("doc_id", "piece"), F.element_at(F.lit(groups.tolist()), F.col("length").cast("int") + 1))
     row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns])
     rest = rest.select(row.alias("row"), "length", group.alias("group"))
-    # One row for each length and each PER_GROUP pieces.
+    # One row for each group: at most a few for each partition, and one for each length.
     held = np.zeros(int(groups.sum()), np.int64)
     for r in rest.groupBy("group").count().collect():
         held[r["group"]] = r["count"]
