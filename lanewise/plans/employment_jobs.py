@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise import schemas, tables_dir, workspace
-from lanewise.operators import changes, history
+from lanewise.operators import changes, history, running_totals
 from lanewise.operators import tables as tbl
 from lanewise.streaming import change_feed
 
@@ -453,6 +453,22 @@ def employment_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     return change_feed.received(spark, f"{root}/received", columns)
 
 
+def workforce_totals_by_version(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, employed and unemployed people, and the least and greatest Employed, per industry after every version."""
+    root = workspace.new_run_dir(spark, "workforce-totals")
+
+    def update(table: history.VersionedTable, version: int) -> None:
+        before = spark.read.parquet(f"{root}/version={version - 1}") if version else None
+        running_totals.updated_totals(before, table.changes(version), table.as_of(version), "Industry",
+                                      ["Employed", "Unemployed"], "Employed").write.parquet(f"{root}/version={version}")
+
+    build_history(spark, tables, after=update)
+    return spark.read.parquet(root).select(
+        "version", F.col("group").alias("Industry"), "lines", F.when(F.col("n_Employed") > 0, F.col("sum_Employed")).alias("employed"),
+        F.when(F.col("n_Unemployed") > 0, F.col("sum_Unemployed")).alias("unemployed"),
+        F.col("least").alias("smallest"), F.col("greatest").alias("largest"))
+
+
 def file_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Files holding the current rows before and after the changes, a purge and a compaction: stage, file, rows, bytes.
 
