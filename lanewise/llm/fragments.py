@@ -88,7 +88,8 @@ class FragmentEncoder:
 
     def forget(self) -> None:
         self.used = 0
-        self.known = np.zeros(SLOTS, [("head", np.uint64), ("tail", np.uint64), ("size", np.int64), ("start", np.int32), ("count", np.int32)])
+        # Per slot the piece's first and last bytes, its size, and where its ids start and how many they are, in halves.
+        self.known = np.zeros((SLOTS, 4), np.int64)
         self.long: dict[int, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -101,14 +102,14 @@ class FragmentEncoder:
         cuts = np.flatnonzero(table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]) + 1
         begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(data)]])
         size, window = end - begin, eight_bytes(data)
-        head = window[begin] & FIRST_BYTES[np.minimum(size, 8)]
-        tail = window[np.maximum(end - 8, begin)] & FIRST_BYTES[np.minimum(size, 8)]
+        mask = FIRST_BYTES[np.minimum(size, 8)]
+        head, tail = window[begin] & mask, window[np.maximum(end - 8, begin)] & mask
         slots = (mixed(head, tail) + size.astype(np.uint64) & np.uint64(SLOTS - 1)).astype(np.int64)
-        held = self.known[slots]
-        same = (held["head"] == head) & (held["tail"] == tail) & (held["size"] == size)
+        held = self.known.take(slots, axis=0)
+        same = (held[:, 0] == head.view(np.int64)) & (held[:, 1] == tail.view(np.int64)) & (held[:, 2] == size)
         for i in np.flatnonzero(same & (size > 16)).tolist():
             same[i] = self.long[slots[i]] == data[begin[i]:end[i]]
-        starts, counts = held["start"], held["count"]
+        starts, counts = held[:, 3] >> 32, held[:, 3] & 0xFFFFFFFF
         new = np.flatnonzero(~same)
         if len(new):
             pieces: dict[bytes, int] = {}
@@ -125,8 +126,8 @@ class FragmentEncoder:
             at = self.used + np.cumsum(sizes) - sizes
             self.used += total
             starts[new], counts[new] = at[again], sizes[again]
-            held["head"], held["tail"], held["size"] = head, tail, size
-            self.known[slots[new]] = held[new]
+            self.known[slots[new]] = np.column_stack(
+                [head[new].view(np.int64), tail[new].view(np.int64), size[new], starts[new] << 32 | counts[new]])
             # The slot's last piece, as the line above leaves it.
             self.long.update((slots[i], data[begin[i]:end[i]]) for i in new[size[new] > 16].tolist())
         before = np.cumsum(counts) - counts
