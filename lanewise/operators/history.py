@@ -13,7 +13,8 @@ to it: a partition-pruned scan and an anti-join on the row key.  A change
 appends to ``rows`` and ``retired`` first and to ``log`` last, so the rows of
 a change that fails before its log entry are never read.  Updates, deletes and
 upserts only touch rows whose key occurs in the change (a semi-join), so the
-cost of a change grows with the change, not with the table's history.
+cost of a change grows with the change, not with the table's history.  After
+``index_keys`` they also read only the data files that may hold such a key.
 
 Small changes leave small files.  ``merge_small_files`` puts the rows of neighbouring
 versions together in the folder of the first of them, where ``_version`` tells which
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 
 from lanewise import workspace
 from lanewise.operators.changes import conflicting_keys, require_unique_source
+from lanewise.operators.file_index import FileIndex
 
 ROW_KEY = ["_v", "_rid"]
 LOG_SCHEMA = T.StructType([
@@ -154,16 +156,36 @@ class VersionedTable:
                 self._oldest_cache = row[0] or 0
         return self._oldest_cache
 
+    # --- the key index -----------------------------------------------------------------------
+
+    def key_index(self, key: str) -> FileIndex:
+        return FileIndex(self.spark, self.rows_path, f"{self.path}/index/{key}", key)
+
+    def index_keys(self, key: str) -> None:
+        """From now on, find rows by ``key`` through an index of the data files.  It pays where a
+        change names few keys, above all if the rows were written in the order of their keys."""
+        self.key_index(key).refresh(self._all_columns()[key].dataType.simpleString())
+
+    def files_with(self, keys: DataFrame, key: str) -> list[str] | None:
+        """Names of the data files that may hold one of ``keys``; None without an index on ``key``."""
+        if not workspace.path_exists(self.spark, f"{self.path}/index/{key}/files"):
+            return None
+        self.index_keys(key)  # files written since
+        return self.key_index(key).files_with(keys)
+
     # --- reading ---------------------------------------------------------------------------
 
-    def _rows(self, first: int = 0, last: int | None = None) -> DataFrame:
+    def _rows(self, first: int = 0, last: int | None = None, files: list[str] | None = None) -> DataFrame:
         """Row versions written from ``first`` to ``last`` (the latest by default), and ``_folder``, whose ``_v`` they lie under.
 
         Folders that start after ``last`` are not read; none reaches over a version that later ones build on alone.
+        With ``files`` only the data files of these names are read.
         """
         schema = T.StructType(self._all_columns().fields).add("_rid", "long").add("_version", "integer").add("_v", "integer")
         last = self.latest_version() if last is None else last
         rows = self.spark.read.schema(schema).parquet(self.rows_path).where(F.col("_v").between(self._folder_of(first), last))
+        if files is not None:
+            rows = rows.where(F.col("_metadata.file_name").isin(files))
         rows = rows.withColumns({"_folder": F.col("_v"), "_v": F.coalesce("_version", "_v")}).drop("_version")
         return rows.where(F.col("_v").between(first, last))
 
@@ -207,7 +229,8 @@ class VersionedTable:
         """
         self._check_readable(version)
         base = self.entry(version)["base_version"]
-        rows = self._rows(base, version).drop("_folder")
+        files = None if keys is None else self.files_with(keys, key)
+        rows = self._rows(base, version, files).drop("_folder")
         if keys is not None:
             rows = rows.join(keys.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
         gone = self._retired().filter(F.col("_retired_v").between(base, version)).select(ROW_KEY)

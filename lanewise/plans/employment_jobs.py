@@ -20,6 +20,7 @@ from lanewise.operators import tables as tbl
 from lanewise.streaming import change_feed
 
 KEY = "Line_Number"
+ORDERED_FILES = 16
 SALARY = "Max_Salary_USD"
 BASE_COMMIT = _dt.datetime(2024, 1, 31, tzinfo=_dt.timezone.utc)
 # The change batch from which rows carry Max_Salary_USD.
@@ -495,6 +496,21 @@ def history_version_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return build_history(spark, tables).version_sizes()
 
 
+def line_change_reads(spark: SparkSession, tables: str) -> DataFrame:
+    """For each line that an update, delete or merge names: how many of the table's data files a change of it would read.
+
+    The table is written in the order of its keys, as a table with many small changes should be.
+    Lines that it does not hold need no file, or rarely one.
+    """
+    ordered = employment(spark, tables).repartitionByRange(ORDERED_FILES, KEY)
+    table = history.VersionedTable.create(spark, workspace.new_run_dir(spark, "ordered-employment"), ordered, BASE_COMMIT)
+    table.index_keys(KEY)
+    lines = tables_dir.read(spark, tables, "employment_changes").where("op <> 'insert'").select(KEY).dropna().distinct()
+    reads = table.key_index(KEY).candidates(lines).groupBy(KEY).agg(F.count("*").alias("files_read"))
+    return lines.join(reads, KEY, "left").select(
+        KEY, F.lit(table.files_since(0)).alias("files"), F.coalesce("files_read", F.lit(0)).cast("int").alias("files_read"))
+
+
 def change_batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per change batch: repeats, NULL keys, unknown or present keys and conflicting keys.
 
