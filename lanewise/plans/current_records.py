@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 from lanewise import schemas, tables_dir
 from lanewise.functions import cleaning, traffic
-from lanewise.operators import tables
+from lanewise.operators.upsert_store import UpsertStore, latest
 from lanewise.plans.traffic_reports import canonical_form, filled_traffic_select
-from lanewise.streaming import sinks
 
 DELIVERY = ["landed_at", "source_file"]
 MEASURES = ["Electric_Vehicles_Count", "Motor_Vehicles_Count", "Vehicle_Intensity"]
@@ -61,13 +60,8 @@ GROUP BY c.Region_id, c.Year
 
 
 def latest_deliveries(landed: DataFrame) -> DataFrame:
-    """One row per Record_ID: all columns of its latest delivery.
-
-    A maximum, so deliveries of one record are reduced before the shuffle.
-    """
-    rest = [c for c in landed.columns if c not in ["Record_ID", *DELIVERY]]
-    best = landed.groupBy("Record_ID").agg(F.max(F.struct(*DELIVERY, *rest)).alias("d"))
-    return best.select([F.col(c) if c == "Record_ID" else F.col(f"d.{c}") for c in landed.columns])
+    """One row per Record_ID: all columns of its latest delivery."""
+    return latest(landed, "Record_ID", DELIVERY)
 
 
 def current_rows(deliveries: DataFrame) -> DataFrame:
@@ -77,30 +71,25 @@ def current_rows(deliveries: DataFrame) -> DataFrame:
     return traffic.with_vehicle_intensity(out).select(*CURRENT_COLUMNS, "source_file")
 
 
-def refresh_current_records(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge the deliveries that ``stream`` brings since its last run into ``table``, which is kept between runs.
+def current_table(spark: SparkSession, path: str) -> UpsertStore:
+    """The table of current records under ``path``, kept between runs."""
+    measures = [T.StructField(c, T.DoubleType() if c == "Vehicle_Intensity" else T.IntegerType()) for c in MEASURES]
+    schema = T.StructType([*schemas.TRAFFIC_SCHEMA.fields, *measures, T.StructField("landed_at", T.TimestampType()),
+                           T.StructField("source_file", T.StringType())])
+    return UpsertStore(spark, path, schema, "Record_ID", DELIVERY)
+
 
-    Each micro-batch writes the merged table to a fresh folder and then points
-    the table at it, so readers see all of a batch or nothing, and a retried
-    batch leaves the same rows.  Without new files the table is not touched.
+def refresh_current_records(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Merge the deliveries that ``stream`` brings since its last run into the table under ``path``.
+
+    A run writes its own records and rewrites only buckets in which many have changed.
+    Without new files the table is not touched.
     """
-    def merge(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        new = current_rows(latest_deliveries(batch.select(*schemas.TRAFFIC_COLUMNS, *DELIVERY)))
-        tables.overwrite_table(session, table, latest_deliveries(session.table(table).unionByName(new)))
-
-    if not tables.table_exists(spark, table):
-        fields = schemas.TRAFFIC_FIELDS + [
-            ("Electric_Vehicles_Count", T.IntegerType()), ("Motor_Vehicles_Count", T.IntegerType()),
-            ("Vehicle_Intensity", T.DoubleType()), ("landed_at", T.TimestampType()), ("source_file", T.StringType())]
-        tables.create_typed_table(spark, table, fields)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    sinks.run_to_end(writer.trigger(availableNow=True).start())
-
-
-def read_current_records(spark: SparkSession, table: str) -> DataFrame:
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(CURRENT_COLUMNS)
+    current_table(spark, path).follow(current_rows(stream.select(*schemas.TRAFFIC_COLUMNS, *DELIVERY)), checkpoint)
+
+
+def read_current_records(spark: SparkSession, path: str) -> DataFrame:
+    return current_table(spark, path).read().select(CURRENT_COLUMNS)
 
 
 # --- reports -------------------------------------------------------------------------------

@@ -30,7 +30,7 @@ def test_report_matches_reference_sql(spark, scale, report, sql):
 
 def test_later_delivery_wins_in_any_order_of_reading(spark):
     root = workspace.new_run_dir(spark, "current-test")
-    table = workspace.new_name("current_test")
+    table = f"{root}/current"
     old = {"Record_ID": 1, "Cars_and_taxis": 5, "Road_name": "A1", "landed_at": day(1), "source_file": "a"}
     new = {"Record_ID": 1, "Cars_and_taxis": None, "Road_name": "A2", "landed_at": day(2), "source_file": "a"}
     same_time = [{"Record_ID": 2, "Cars_and_taxis": n, "landed_at": day(1), "source_file": f} for n, f in ((1, "b"), (2, "c"))]
@@ -44,9 +44,9 @@ def test_later_delivery_wins_in_any_order_of_reading(spark):
     for rows in ([new, same_time[1]], [old, same_time[0]]):
         deliveries(spark, rows).write.mode("append").parquet(f"{root}/landing")
         assert read() == {1: (0, 0, "A2"), 2: (2, 2, "Unknown")}
-    before = spark.table(table).inputFiles()
+    before = C.read_current_records(spark, table).inputFiles()
     read()
-    assert spark.table(table).inputFiles() == before
+    assert C.read_current_records(spark, table).inputFiles() == before
 
 
 def test_forecast_beats_the_mean_and_ignores_counts_of_the_latest_year(spark):
