@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewise import schemas, tables_dir
+from lanewise import schemas, tables_dir, workspace
 from lanewise.functions import cleaning, traffic
 from lanewise.operators.upsert_store import UpsertStore, latest
 from lanewise.plans.traffic_reports import canonical_form, filled_traffic_select
@@ -64,11 +64,15 @@ def latest_deliveries(landed: DataFrame) -> DataFrame:
     return latest(landed, "Record_ID", DELIVERY)
 
 
-def current_rows(deliveries: DataFrame) -> DataFrame:
-    """Gold rows of deliveries: NULLs filled, vehicle counts and intensity added; repeats are kept."""
-    out = cleaning.fill_null_numbers(cleaning.fill_null_strings(deliveries))
+def current_rows(deliveries: DataFrame, *others: str) -> DataFrame:
+    """Gold rows of deliveries: NULLs filled, vehicle counts and intensity added; repeats are kept.
+
+    The columns ``others`` are handed on as they are.
+    """
+    out = cleaning.fill_null_strings(deliveries, schemas.TRAFFIC_COLUMNS)
+    out = cleaning.fill_null_numbers(out, schemas.TRAFFIC_COLUMNS)
     out = traffic.with_motor_vehicle_count(traffic.with_electric_vehicle_count(out))
-    return traffic.with_vehicle_intensity(out).select(*CURRENT_COLUMNS, "source_file")
+    return traffic.with_vehicle_intensity(out).select(*CURRENT_COLUMNS, "source_file", *others)
 
 
 def current_table(spark: SparkSession, path: str) -> UpsertStore:
@@ -95,9 +99,22 @@ def read_current_records(spark: SparkSession, path: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------------------
 
 
-def landed_deliveries(spark: SparkSession, tables_folder: str) -> DataFrame:
+def landed_deliveries(spark: SparkSession, tables_folder: str, columns: list[str] = schemas.TRAFFIC_COLUMNS) -> DataFrame:
+    """The latest delivery of each landed record, with ``columns`` of it as landed."""
+    landed = tables_dir.read(spark, tables_folder, "traffic_counts")
+    return latest_deliveries(landed.select("Record_ID", *[c for c in columns if c != "Record_ID"], *DELIVERY))
+
+
+def landed_records(spark: SparkSession, tables_folder: str, columns: list[str], as_landed: dict[str, str] | None = None) -> DataFrame:
+    """Record_ID and ``columns`` of the current row of each landed record.
+
+    Values are filled and measured before deliveries are compared, so only the columns
+    asked for are shuffled.  ``as_landed`` names further columns and whose unfilled values they hold.
+    """
     landed = tables_dir.read(spark, tables_folder, "traffic_counts")
-    return latest_deliveries(landed.select(*schemas.TRAFFIC_COLUMNS, *DELIVERY))
+    unfilled = {name: F.col(source) for name, source in (as_landed or {}).items()}
+    rows = current_rows(landed.withColumns(unfilled) if unfilled else landed, *unfilled)
+    return latest_deliveries(rows.select("Record_ID", *columns, *unfilled, *DELIVERY)).drop(*DELIVERY)
 
 
 def matched_site_growth(spark: SparkSession, tables_folder: str) -> DataFrame:
@@ -129,31 +146,33 @@ def count_point_directory(spark: SparkSession, tables_folder: str) -> DataFrame:
     return count_point_directory_of(landed_deliveries(spark, tables_folder))
 
 
-def count_point_directory_of(deliveries: DataFrame) -> DataFrame:
+def count_point_directory_of(deliveries: DataFrame, details: list[str] = DETAILS) -> DataFrame:
     """One reference row per counting site: its records and, for each detail, the value most of them give.
 
     Texts that differ only in case or spaces are one value, shown in its commonest
     spelling.  Ties go to the smallest value.  ``disagreements`` counts the details
-    for which the site's records give several values.  Values are counted before
-    anything is ranked, so a site with many records is no hot key.
+    for which the site's records give several values.  Records that give the same
+    details are counted first and values before anything is ranked, so a site with
+    many records is no hot key.
     """
     types = dict(schemas.TRAFFIC_FIELDS)
     given = [F.struct(F.lit(-1).alias("detail"), F.lit(0.0).alias("number"), F.lit("").alias("form"), F.lit("").alias("text"))]
-    for i, name in enumerate(DETAILS):
+    for i, name in enumerate(details):
         value, text = F.col(name), isinstance(types[name], T.StringType)
         there = value.isNotNull() if text else value.isNotNull() & ~F.isnan(value.cast("double"))
         given.append(F.when(there, F.struct(
             F.lit(i).alias("detail"), (F.lit(0.0) if text else value.cast("double")).alias("number"),
             (canonical_form(value) if text else F.lit("")).alias("form"), (value if text else F.lit("")).alias("text"))))
     site = "Count_point_id"
-    values = deliveries.where(F.col(site).isNotNull()).select(site, F.explode(F.array(*given)).alias("v")).where("v IS NOT NULL")
-    spellings = values.select(site, "v.*").groupBy(site, "detail", "number", "form", "text").agg(F.count("*").alias("n"))
+    alike = deliveries.where(F.col(site).isNotNull()).groupBy(site, *details).agg(F.count("*").alias("n"))
+    values = alike.select(site, "n", F.explode(F.array(*given)).alias("v")).where("v IS NOT NULL")
+    spellings = values.select(site, "n", "v.*").groupBy(site, "detail", "number", "form", "text").agg(F.sum("n").alias("n"))
     forms = spellings.groupBy(site, "detail", "number", "form").agg(
         F.sum("n").alias("n"), F.min(F.struct(-F.col("n"), "text"))["text"].alias("text"))
     best = forms.groupBy(site, "detail").agg(
         F.min(F.struct((-F.col("n")).alias("n"), "number", "form", "text")).alias("best"), F.count("*").alias("values"))
     picked = [F.max(F.when(F.col("detail") == i, F.col("best.text" if isinstance(types[name], T.StringType) else "best.number")))
-              .cast(types[name]).alias(name) for i, name in enumerate(DETAILS)]
+              .cast(types[name]).alias(name) for i, name in enumerate(details)]
     return best.groupBy(site).agg(F.max(F.when(F.col("detail") == -1, -F.col("best.n"))).alias("records"), *picked,
                                   F.count_if(F.col("values") > 1).cast("int").alias("disagreements"))
 
@@ -165,7 +184,8 @@ PRIOR_COUNTS = 4
 
 
 def volume_forecast(spark: SparkSession, tables_folder: str) -> DataFrame:
-    return volume_forecast_of(current_rows(landed_deliveries(spark, tables_folder)))
+    records = landed_records(spark, tables_folder, ["Year", *FORECAST_KEYS, "Motor_Vehicles_Count"])
+    return volume_forecast_of(workspace.stored(records, "forecast-records"))
 
 
 def volume_forecast_of(current: DataFrame) -> DataFrame:
@@ -181,7 +201,7 @@ def volume_forecast_of(current: DataFrame) -> DataFrame:
     known = F.col("Year") < latest
     cells = rows.groupBy(*FORECAST_KEYS).agg(
         F.count_if(known).alias("n"), F.coalesce(F.sum(F.when(known, F.col("Motor_Vehicles_Count"))), F.lit(0)).alias("total"))
-    overall = cells.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
+    overall = rows.where(known).agg(F.try_divide(F.sum("Motor_Vehicles_Count"), F.count("Motor_Vehicles_Count"))).first()[0]
     forecast = None
     for depth in range(1, len(FORECAST_KEYS) + 1):
         group = cells.groupBy(*FORECAST_KEYS[:depth]).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

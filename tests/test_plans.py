@@ -1,7 +1,9 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import pytest
+
 from lanewise.operators import joins
-from lanewise.plans import employment_jobs, traffic_reports, traffic_tables
+from lanewise.plans import current_records, employment_jobs, traffic_reports, traffic_tables
 from tests.conftest import data_dir, plan_of
 
 
@@ -28,3 +30,8 @@ def test_salted_join_keys_include_the_salt(spark):
     small = spark.range(5).selectExpr("id AS road", "CAST(id % 3 AS STRING) AS road_cat")
     plan = plan_of(joins.salted_join(big, small, "cat", "road_cat", salts=4))
     assert "_salt" in plan and "explode" in plan.lower()
+
+
+@pytest.mark.parametrize("report", [current_records.volume_forecast])
+def test_reports_on_current_records_move_only_the_columns_they_use(spark, report):
+    assert "Start_junction_road_name" not in plan_of(report(spark, data_dir("sf0.001")))
