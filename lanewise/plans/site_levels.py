@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise import workspace
 from lanewise.operators import joins
 from lanewise.plans import current_records as cr
 
@@ -59,8 +60,11 @@ def suspect_counts_of(current: DataFrame) -> DataFrame:
 
 
 def site_year_estimates(spark: SparkSession, tables_folder: str) -> DataFrame:
-    deliveries = cr.landed_deliveries(spark, tables_folder)
-    return site_year_estimates_of(cr.current_rows(deliveries), cr.count_point_directory_of(deliveries))
+    # A missing region counts as region 0 in a record, but not as a value that tells the site's region.
+    records = workspace.stored(cr.landed_records(
+        spark, tables_folder, [SITE, "Year", "Region_id", "Motor_Vehicles_Count"], {"given_region": "Region_id"}), "site-records")
+    given = records.select(SITE, F.col("given_region").alias("Region_id"))
+    return site_year_estimates_of(records, cr.count_point_directory_of(given, ["Region_id"]))
 
 
 def site_year_estimates_of(current: DataFrame, sites: DataFrame) -> DataFrame:

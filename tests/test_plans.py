@@ -3,7 +3,7 @@
 import pytest
 
 from lanewise.operators import joins
-from lanewise.plans import current_records, employment_jobs, traffic_reports, traffic_tables
+from lanewise.plans import current_records, employment_jobs, site_levels, traffic_reports, traffic_tables
 from tests.conftest import data_dir, plan_of
 
 
@@ -32,6 +32,6 @@ def test_salted_join_keys_include_the_salt(spark):
     assert "_salt" in plan and "explode" in plan.lower()
 
 
-@pytest.mark.parametrize("report", [current_records.volume_forecast])
+@pytest.mark.parametrize("report", [current_records.volume_forecast, site_levels.site_year_estimates])
 def test_reports_on_current_records_move_only_the_columns_they_use(spark, report):
     assert "Start_junction_road_name" not in plan_of(report(spark, data_dir("sf0.001")))
