@@ -2,8 +2,8 @@
 
 Rows lie in buckets by a hash of their key.  A bucket has a base, with one row a
 key, and the deltas that came since.  A batch only adds deltas to the buckets of its
-keys; once a bucket's deltas outgrow a share of its base, that bucket alone is
-folded into a new base.  Reading merges the buckets that have deltas and takes the
+keys; once what came to a bucket outgrows a share of its base, that bucket alone is
+folded into a new base, without writing the batch as a delta first.  Reading merges the buckets that have deltas and takes the
 others as they are.
 
 The latest row is a maximum, so neither the order of batches nor a batch that comes
@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 from lanewise import workspace
 from lanewise.streaming import sinks
 
-BUCKET = "_bucket"
+BUCKET, SLICE = "_bucket", "_slice"
+#: A bucket is written by up to this many tasks.
+SLICES = 8
 
 
 def latest(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -38,7 +40,7 @@ class UpsertStore:
     """Latest rows by ``key``, kept under ``path``.
 
     Rows without a key count as rows of one key.  ``buckets`` must not change while the store lives;
-    a bucket should stay within what one task can write, say a gigabyte.
+    a bucket should stay within what a few tasks can write, say some gigabytes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: list[str],
@@ -57,9 +59,17 @@ class UpsertStore:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest(rows.select(self.schema.names), self.key, self.order)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        rows.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def _write_latest(self, placed: DataFrame, path: str) -> None:
+        """Write the latest row of each key to its bucket.  One shuffle brings together both a key and a bucket's slices."""
+        part = [BUCKET, SLICE]
+        sliced = placed.withColumn(SLICE, F.pmod(F.xxhash64(F.lit(SLICE), self.key), F.lit(SLICES)).cast("int")).repartition(*part)
+        rest = [c for c in self.schema.names if c not in [self.key, *self.order]]
+        best = sliced.groupBy(*part, self.key).agg(F.max(F.struct(*self.order, *rest)).alias("row"))
+        columns = [F.col(c) if c == self.key else F.col(f"row.{c}") for c in self.schema.names]
+        best.select(*columns, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
     def _with_deltas(self) -> list[int]:
         names = workspace.folder_names(self.spark, self.delta_path)
@@ -76,29 +86,33 @@ class UpsertStore:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows; each replaces its key's stored row if it is later."""
-        new = self._latest(rows)
+        new = self._placed(rows)
         if workspace.path_exists(self.spark, self.base_path):
-            self._write(new, self.delta_path)
-            self.fold()
+            folded = self.fold(new)
+            if len(folded) < self.buckets:
+                self._write_latest(new.where(~F.col(BUCKET).isin(folded)), self.delta_path)
         else:
             staged = workspace.new_run_dir(self.spark, "upsert-base")
-            self._write(new, staged)
+            self._write_latest(new, staged)
             workspace.move(self.spark, staged, self.base_path)
 
-    def fold(self) -> list[int]:
-        """Give the buckets whose deltas have grown a new base; returns their numbers.  Replaced files are kept under ``_folded/``."""
-        touched = F.col(BUCKET).isin(self._with_deltas())
-        base, delta = self._stored(self.base_path).where(touched), self._stored(self.delta_path)
+    def fold(self, new: DataFrame | None = None) -> list[int]:
+        """Give a new base to the buckets whose deltas and ``new`` rows have outgrown the old one; returns their numbers.
+
+        Replaced files are kept under ``_folded/``.
+        """
+        base, delta = self._stored(self.base_path), self._stored(self.delta_path)
+        delta = delta if new is None else delta.unionByName(new)
         sizes = (delta.groupBy(BUCKET).agg(F.count("*").alias("added"))
                  .join(base.groupBy(BUCKET).agg(F.count("*").alias("held")), BUCKET, "left"))
         grown = F.col("added") > self.fold_share * F.coalesce("held", F.lit(0))
         due = [r[BUCKET] for r in sizes.where(grown).select(BUCKET).collect()]
         if due:
             staged, aside = workspace.new_run_dir(self.spark, "fold"), f"{self.path}/_folded/{uuid.uuid4().hex[:12]}"
-            self._write(self._latest(base.unionByName(delta).where(F.col(BUCKET).isin(due))), staged)
+            self._write_latest(base.unionByName(delta).where(F.col(BUCKET).isin(due)), staged)
             for name in [f"{BUCKET}={bucket}" for bucket in due]:
                 workspace.swap_in(self.spark, f"{staged}/{name}", f"{self.base_path}/{name}", aside=f"{aside}/base/{name}")
-                workspace.move(self.spark, f"{self.delta_path}/{name}", f"{aside}/delta/{name}")
+                workspace.set_aside(self.spark, f"{self.delta_path}/{name}", f"{aside}/delta/{name}")
         return sorted(due)
 
     def follow(self, stream: DataFrame, checkpoint: str) -> None:
