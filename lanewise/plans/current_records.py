@@ -143,7 +143,7 @@ DETAILS = ["Region_id", "Region_name", "Local_authority_name", "Road_name", "Roa
 
 
 def count_point_directory(spark: SparkSession, tables_folder: str) -> DataFrame:
-    return count_point_directory_of(landed_deliveries(spark, tables_folder))
+    return count_point_directory_of(landed_deliveries(spark, tables_folder, ["Count_point_id", *DETAILS]))
 
 
 def count_point_directory_of(deliveries: DataFrame, details: list[str] = DETAILS) -> DataFrame:
