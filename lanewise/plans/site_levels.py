@@ -40,7 +40,8 @@ GROUP BY c.Count_point_id, c.Year, c.level, c.counted_year
 
 
 def suspect_counts(spark: SparkSession, tables_folder: str) -> DataFrame:
-    return suspect_counts_of(cr.current_rows(cr.landed_deliveries(spark, tables_folder)))
+    records = cr.landed_records(spark, tables_folder, [SITE, "Motor_Vehicles_Count"])
+    return suspect_counts_of(workspace.stored(records, "site-records"))
 
 
 def suspect_counts_of(current: DataFrame) -> DataFrame:
