@@ -118,7 +118,8 @@ def landed_records(spark: SparkSession, tables_folder: str, columns: list[str],
 
 
 def matched_site_growth(spark: SparkSession, tables_folder: str) -> DataFrame:
-    return matched_site_growth_of(current_rows(landed_deliveries(spark, tables_folder)))
+    return matched_site_growth_of(landed_records(
+        spark, tables_folder, ["Region_id", "Count_point_id", "Year", "Motor_Vehicles_Count"]))
 
 
 def matched_site_growth_of(current: DataFrame) -> DataFrame:

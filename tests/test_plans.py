@@ -32,6 +32,6 @@ def test_salted_join_keys_include_the_salt(spark):
     assert "_salt" in plan and "explode" in plan.lower()
 
 
-@pytest.mark.parametrize("report", [current_records.volume_forecast, site_levels.site_year_estimates, current_records.count_point_directory, site_levels.suspect_counts])
+@pytest.mark.parametrize("report", [current_records.volume_forecast, site_levels.site_year_estimates, current_records.count_point_directory, site_levels.suspect_counts, current_records.matched_site_growth])
 def test_reports_on_current_records_move_only_the_columns_they_use(spark, report):
     assert "Start_junction_road_name" not in plan_of(report(spark, data_dir("sf0.001")))
