@@ -35,3 +35,11 @@ def test_salted_join_keys_include_the_salt(spark):
 @pytest.mark.parametrize("report", [current_records.volume_forecast, site_levels.site_year_estimates, current_records.count_point_directory, site_levels.suspect_counts, current_records.matched_site_growth])
 def test_reports_on_current_records_move_only_the_columns_they_use(spark, report):
     assert "Start_junction_road_name" not in plan_of(report(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("report", [
+    traffic_reports.region_year_volume])
+def test_gold_reports_shuffle_no_whole_rows(spark, report):
+    nodes = plan_of(report(spark, data_dir("sf0.001"))).split("\n\n")
+    shuffles = [node for node in nodes if node.strip().split("\n")[0].endswith(" Exchange")]
+    assert shuffles and not any("Start_junction_road_name" in node for node in shuffles)
