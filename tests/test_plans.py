@@ -39,7 +39,8 @@ def test_reports_on_current_records_move_only_the_columns_they_use(spark, report
 
 @pytest.mark.parametrize("report", [
     traffic_reports.region_year_volume, traffic_reports.approx_motor_quantiles,
-    traffic_reports.ev_share_by_year, traffic_reports.road_intensity_by_category])
+    traffic_reports.ev_share_by_year, traffic_reports.road_intensity_by_category,
+    traffic_reports.top_intensity_count_points])
 def test_gold_reports_shuffle_no_whole_rows(spark, report):
     nodes = plan_of(report(spark, data_dir("sf0.001"))).split("\n\n")
     shuffles = [node for node in nodes if node.strip().split("\n")[0].endswith(" Exchange")]
