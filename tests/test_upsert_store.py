@@ -46,3 +46,11 @@ def test_a_small_batch_rewrites_at_most_its_own_buckets(spark):
     store.upsert(many)
     assert len(before - base()) == 1 and store._with_deltas() == []
     assert (7, 8, "newest") in rows_of(store) and store.read().count() == 800
+
+
+def test_a_batch_that_outgrows_the_base_is_not_written_as_a_delta_first(spark):
+    store = new_store(spark)
+    for at in (0, 1):
+        store.upsert(spark.range(400).selectExpr("cast(id AS INT) AS k", f"{at} AS at", "'v' AS v"))
+    assert not workspace.path_exists(spark, store.delta_path)
+    assert store.read().where("at = 1").count() == 400
