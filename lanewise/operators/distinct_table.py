@@ -3,8 +3,10 @@
 Every stored row carries a 128-bit key and lies in a partition given by that key.
 Beside the rows, each load leaves bitmaps with one bit set for each of its keys.
 A new row whose bit is clear was never stored; only the partitions of the others
-are read, and of these only the keys.  So a load costs what it brings, plus the
-keys of partitions that may hold a copy, and no stream state is kept.
+are read, and of these only the keys.  The keys found there then join the new rows as
+markers, so that one shuffle drops copies within the load, drops those of stored rows
+and brings partitions together.  So a load costs what it brings, plus the keys of
+partitions that may hold a copy, and no stream state is kept.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from lanewise import workspace
 from lanewise.streaming import sinks
 
 KEY = ["_key", "_check"]
+#: A partition is written by up to this many tasks.
+SLICES = 8
 BIT = "conv(hex(substring(bits, cast(at div 8 + 1 AS INT), 1)), 16, 10) & shiftleft(1, cast(at % 8 AS INT)) != 0"
 
 
@@ -57,23 +61,25 @@ class DistinctTable:
 
     def load_batch(self, rows: DataFrame, batch: int) -> None:
         """Store the rows that are new; a batch that is tried again replaces what it left."""
-        distinct = rows.groupBy(self.columns).agg(F.min(self.since).alias(self.since))
-        new = distinct.withColumns(row_key(self.columns)).withColumn("_part", F.pmod("_check", F.lit(self.parts)).cast("int"))
+        new = rows.select(*self.columns, self.since).withColumns(row_key(self.columns))
+        new = new.withColumn("_part", F.pmod("_check", F.lit(self.parts)).cast("int")).withColumn("_new", F.lit(True))
         if workspace.path_exists(self.spark, f"{self.path}/bits") and batch > 0:
-            staged = workspace.new_run_dir(self.spark, "distinct-rows")
-            new.write.parquet(staged)
-            new = self.spark.read.schema(new.schema).parquet(staged)
-            found = workspace.new_run_dir(self.spark, "maybe-stored")
-            self.maybe_stored(new, batch).write.parquet(found)
-            maybe = self.spark.read.parquet(found)
+            maybe = workspace.stored(self.maybe_stored(new, batch), "maybe-stored")
             parts = [r["_part"] for r in maybe.select("_part").distinct().collect()]
             keys = self._stored("rows", "_key BIGINT, _check BIGINT, _batch BIGINT, _part INT").where(
                 F.col("_part").isin(parts) & (F.col("_batch") < batch))
-            new = new.join(maybe.join(keys, KEY, "left_semi").select(KEY), KEY, "left_anti")
+            markers = maybe.join(keys, KEY, "left_semi").select(*KEY, "_part", F.lit(False).alias("_new"))
+            new = new.unionByName(markers, allowMissingColumns=True)
+        part = ["_part", "_slice"]
+        sliced = new.withColumn("_slice", F.pmod("_key", F.lit(SLICES)).cast("int")).repartition(*part)
+        # A marker is the least row of its key, then comes the earliest row.
+        least = F.min(F.struct("_new", F.col(self.since).isNull().alias("_undated"), self.since, *self.columns)).alias("row")
+        new = sliced.groupBy(*part, *KEY).agg(least).where("row._new").select(
+            *[F.col(f"row.{c}").alias(c) for c in [*self.columns, self.since]], *KEY, "_part")
         for kind in ("rows", "bits"):
             workspace.set_aside(self.spark, f"{self.path}/{kind}/_batch={batch}", f"{self.path}/_abandoned")
         target = f"{self.path}/rows/_batch={batch}"
-        self.finish(new).repartition("_part").write.partitionBy("_part").parquet(target)
+        self.finish(new).write.partitionBy("_part").parquet(target)
         slot = F.pmod("_key", F.lit(self.slots))
         keys = self.spark.read.schema("_key BIGINT").parquet(target)
         keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(

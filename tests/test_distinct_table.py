@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lanewise import workspace
 from lanewise.operators.distinct_table import DistinctTable
 from lanewise.plans import silver_once
 from tests.conftest import assert_same_rows, data_dir
@@ -45,3 +46,13 @@ def test_silver_takes_each_record_once_over_monthly_loads(spark, tmp_path):
     for batch, month in enumerate(range(1, 8)):
         table.load_batch(rows.where(f"month(landed_at) = {month}"), batch)
     assert_same_rows(silver_once.read_silver(spark, str(tmp_path)), silver_once.SILVER_ONCE_SQL, tables, ["traffic_counts"])
+
+
+def test_a_load_sets_only_keys_aside_beside_its_rows(spark, tmp_path):
+    table, root = DistinctTable(spark, str(tmp_path), ["a", "b", "x"], "day"), workspace.shared_root(spark)
+    load(table, spark, [("p", "n", 1.0, 1)], 0)
+    before = set(workspace.folder_names(spark, root))
+    load(table, spark, [("p", "n", 1.0, 2), ("q", "n", 1.0, 2)], 1)
+    written = set(workspace.folder_names(spark, root)) - before
+    assert written and all(set(spark.read.parquet(f"{root}/{name}").columns) == {"_key", "_check", "_part"} for name in written)
+    assert sorted(map(tuple, table.read().collect())) == [("p", "n", 1.0, 1), ("q", "n", 1.0, 2)]
