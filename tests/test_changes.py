@@ -106,3 +106,12 @@ def test_self_overwrite_and_filtered_rewrite(spark, table):
     assert [r["Line_Number"] for r in kept.collect()] == [1]
     with pytest.raises(Exception):
         tables.write_parquet(kept, path)
+
+
+def test_an_existing_folder_is_refused_before_any_row_is_computed(spark):
+    path = workspace.new_run_dir(spark, "taken")
+    tables.write_parquet(spark.range(3), path)
+    rows = spark.range(4).select(F.raise_error(F.lit("computed")).cast("int").alias("a")).repartition("a")
+    with pytest.raises(FileExistsError, match="already exists"):
+        tables.write_parquet(rows, path)
+    assert spark.read.parquet(path).count() == 3

@@ -3,7 +3,7 @@
 import pytest
 
 from lanewise.operators import joins
-from lanewise.plans import current_records, employment_jobs, site_levels, traffic_reports, traffic_tables
+from lanewise.plans import current_records, employment_jobs, medallion, site_levels, traffic_reports, traffic_tables
 from tests.conftest import data_dir, plan_of
 
 
@@ -45,3 +45,10 @@ def test_gold_reports_shuffle_no_whole_rows(spark, report):
     nodes = plan_of(report(spark, data_dir("sf0.001"))).split("\n\n")
     shuffles = [node for node in nodes if node.strip().split("\n")[0].endswith(" Exchange")]
     assert shuffles and not any("Start_junction_road_name" in node for node in shuffles)
+
+
+def test_gold_rows_are_shuffled_once_and_only_then_compared(spark):
+    gold = medallion.gold_traffic_from_landed(spark.read.parquet(f"{data_dir('sf0.001')}/traffic_counts.parquet"))
+    tree = plan_of(gold).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "Aggregate" in tree.split("Exchange")[0] and "Aggregate" not in tree.split("Exchange")[1]
