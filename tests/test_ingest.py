@@ -168,3 +168,13 @@ def test_batch_csv_readers(spark, tmp_path):
     strings = files.scan_csv_strings(spark, str(folder))
     assert strings.columns == ["id", "name", "size"]
     assert {f.dataType.simpleString() for f in strings.schema.fields} == {"string"}
+
+
+def test_folders_are_listed_in_few_tasks_unless_the_session_chose_a_number(spark, tmp_path):
+    session = spark.newSession()
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    landed.landed_lines(session, str(tmp_path))
+    assert int(session.conf.get(landed.LISTING_TASKS)) == landed.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    session.conf.set(landed.LISTING_TASKS, "7")
+    landed.landed_lines(session, str(tmp_path))
+    assert session.conf.get(landed.LISTING_TASKS) == "7"
