@@ -146,3 +146,12 @@ def test_bronze_loads_all_files_or_none_and_keeps_quotes(spark, env):
         medallion.load_bronze_traffic(spark, e, landing, clock=CLOCK2)
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == 1
+
+
+def test_silver_runs_one_batch_for_one_load(spark, env):
+    e, landing = env
+    land(landing, "a.csv", [line(1), line(1), line(2)])
+    _run(spark, e, landing, CLOCK1)
+    commits = workspace.folder_names(spark, f"{e.checkpoint('silver', 'silver_traffic')}/commits")
+    assert [name for name in commits if name.isdigit()] == ["0"]
+    assert spark.table(e.table("silver", "silver_traffic")).count() == 2
