@@ -32,17 +32,24 @@ def interleaved(first: Column, second: Column, bits: int = LEVEL_BITS) -> Column
     return reduce(Column.bitwiseOR, parts)
 
 
-def clustered(rows: DataFrame, first: str, second: str, files: int) -> DataFrame:
+def clustered(rows: DataFrame, first: str, second: str, files: int, distinct: bool = False) -> DataFrame:
     """``rows`` in about ``files`` partitions of about equal size, each with a small range of both columns.
 
-    Write the result as it is: one file comes from each partition.
+    With ``distinct`` one of each group of equal rows stays.  Equal rows share their place in the layout, so
+    the one shuffle and the one sort that lay the rows out bring them together too.
+    Write the result as it is: one file comes from each partition.  ``rows`` are read several times.
     """
     shares = [i / 2 ** LEVEL_BITS for i in range(1, 2 ** LEVEL_BITS)]
     cuts = rows.agg(*[F.percentile_approx(c, shares, 10_000) for c in (first, second)]).first()
     # Cuts that coincide are kept: a value that many rows share takes up as many levels.
     code = interleaved(level(first, cuts[0] or []), level(second, cuts[1] or []))
-    row_hash = F.xxhash64(*rows.columns)
-    return rows.repartitionByRange(files, code, first, second, row_hash).sortWithinPartitions(first, second)
+    place = ["_code", first, second, "_hash"]
+    placed = rows.withColumns({"_code": code, "_hash": F.xxhash64(*rows.columns)}).repartitionByRange(files, *place)
+    if distinct:
+        others = [c for c in rows.columns if c not in place]
+        equal = Window.partitionBy(first, second, "_hash", "_code", *others).orderBy("_hash")
+        placed = placed.withColumn("_copy", F.row_number().over(equal)).where("_copy = 1")
+    return placed.sortWithinPartitions(first, second).select(rows.columns)
 
 
 def lookup_costs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

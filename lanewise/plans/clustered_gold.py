@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise import tables_dir, workspace
+from lanewise import schemas, tables_dir, workspace
+from lanewise.functions import traffic
 from lanewise.operators import clustering
 from lanewise.plans import medallion
 
@@ -17,16 +18,26 @@ ROWS_PER_FILE = 2_000_000
 
 def store_clustered(gold: DataFrame, path: str) -> None:
     """Write gold traffic under ``path``, laid out by site and year; its rows are unchanged."""
-    gold = gold.persist()  # counted, sampled for the cuts and the ranges, then written
-    try:
-        files = max(FEWEST_FILES, math.ceil(gold.count() / ROWS_PER_FILE))
-        clustering.clustered(gold, *LOOKED_UP, files).write.parquet(path)
-    finally:
-        gold.unpersist()
+    clustering.clustered(gold, *LOOKED_UP, file_count(gold)).write.parquet(path)
+
+
+def file_count(rows: DataFrame) -> int:
+    return max(FEWEST_FILES, math.ceil(rows.count() / ROWS_PER_FILE))
+
+
+def clustered_gold_from_landed(landed: DataFrame) -> DataFrame:
+    """Gold traffic of one load in its layout: landed rows are shuffled once, for dropping repeats and for the layout.
+
+    Filling and the measures come after it, row by row, so they leave rows where they are.
+    """
+    clock = workspace.utc_now()
+    rows = landed.select(schemas.TRAFFIC_COLUMNS)
+    bronze = traffic.stamp(clustering.clustered(rows, *LOOKED_UP, file_count(rows), distinct=True), "Extract_Time", clock)
+    return medallion.gold_traffic_rows(medallion.filled_counted_stamped(bronze, clock), clock)
 
 
 def clustered_gold_layout(spark: SparkSession, tables: str) -> DataFrame:
     """What a lookup of each site and each year reads of gold traffic in its clustered layout."""
     path = workspace.new_run_dir(spark, "clustered-gold")
-    store_clustered(medallion.gold_traffic_from_landed(tables_dir.read(spark, tables, "traffic_counts")), path)
+    clustered_gold_from_landed(tables_dir.read(spark, tables, "traffic_counts")).write.parquet(path)
     return clustering.lookup_costs(spark, path, LOOKED_UP)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lanewise import tables_dir, workspace
 from lanewise.operators import clustering
 from lanewise.plans import clustered_gold, medallion
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan_of, rows_of
 
 
 def costs_by_hand(spark, path, columns):
@@ -52,3 +52,20 @@ def test_missing_values_few_rows_and_none(spark):
         assert sorted(map(tuple, spark.read.parquet(path).collect()), key=repr) == sorted(rows, key=repr)
         found = {(r["column_name"], r["value"]): (r["rows"], r["files_read"]) for r in clustering.lookup_costs(spark, path, ["a", "b"]).collect()}
         assert found == costs_by_hand(spark, path, ["a", "b"])
+
+
+def test_one_shuffle_lays_landed_rows_out_and_drops_repeats(spark):
+    landed = tables_dir.read(spark, data_dir(), "traffic_counts")
+    landed = landed.unionAll(landed.limit(50)).withColumn("Count_point_id", F.expr("nullif(Count_point_id, 1 + Record_ID % 7)"))
+    laid_out = clustered_gold.clustered_gold_from_landed(landed)
+    assert plan_of(laid_out).split("== Initial Plan ==")[-1].count("Arguments: rangepartitioning") == 1
+    assert "hashpartitioning" not in plan_of(laid_out)
+    clocks = ["Extract_Time", "Transformed_Time", "Load_Time"]
+    assert rows_of(laid_out.drop(*clocks)) == rows_of(medallion.gold_traffic_from_landed(landed).drop(*clocks))
+
+
+def test_equal_rows_collapse_in_the_layout(spark):
+    nan, rows = float("nan"), [(1, 2, None), (1, 2, None), (None, 2, 1.5), (None, 2, 1.5), (1, 2, 0.0), (3, 4, 5.0)]
+    table = spark.createDataFrame([*rows, (1, 2, nan), (1, 2, nan), (1, 2, -0.0)], "a INT, b INT, c DOUBLE")
+    found = clustering.clustered(table, "a", "b", 4, distinct=True)
+    assert rows_of(found.select("a", "b", F.expr("c + 0.0").alias("c"))) == rows_of(table.groupBy("a", "b", "c").count().drop("count"))
