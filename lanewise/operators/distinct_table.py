@@ -13,25 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise import workspace
+from lanewise.functions.cleaning import KEY, row_key
 from lanewise.streaming import sinks
 
-KEY = ["_key", "_check"]
 #: A partition is written by up to this many tasks.
 SLICES = 8
 BIT = "conv(hex(substring(bits, cast(at div 8 + 1 AS INT), 1)), 16, 10) & shiftleft(1, cast(at % 8 AS INT)) != 0"
 
 
-def row_key(columns: list[str]) -> dict[str, Column]:
-    """Two hashes of a row.  NULLs do not enter a hash, so which columns hold one is hashed first."""
-    missing = F.array(*[F.col(c).isNull() for c in columns])
-    return {name: F.xxhash64(F.lit(seed), missing, *columns) for seed, name in enumerate(KEY)}
-
-
 class DistinctTable:
     """Distinct rows in ``columns``, kept under ``path``; of copies the earliest ``since`` is stored.
 

@@ -155,3 +155,14 @@ def test_silver_runs_one_batch_for_one_load(spark, env):
     commits = workspace.folder_names(spark, f"{e.checkpoint('silver', 'silver_traffic')}/commits")
     assert [name for name in commits if name.isdigit()] == ["0"]
     assert spark.table(e.table("silver", "silver_traffic")).count() == 2
+
+
+def test_silver_remembers_keys_not_whole_rows(spark, env):
+    e, landing = env
+    swapped = [line(1, region="J1", junction=""), line(1, region="", junction="J1")]    # they differ in where the NULL is
+    land(landing, "a.csv", [*swapped, *swapped, line(2, length="NaN"), line(2, length="NaN"), line(2, length="")])
+    _run(spark, e, landing, CLOCK1)
+    assert spark.table(e.table("silver", "silver_traffic")).groupBy("Record_ID").count().orderBy("Record_ID").collect() == [(1, 2), (2, 2)]
+    remembered = spark.read.format("statestore").load(e.checkpoint("silver", "silver_traffic"))
+    assert remembered.select("key.*").dtypes == [("_key", "bigint"), ("_check", "bigint")]
+    assert remembered.count() == 4
