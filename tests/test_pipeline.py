@@ -10,6 +10,7 @@ import pytest
 
 from lanewise import schemas, workspace
 from lanewise.plans import medallion
+from lanewise.streaming import state
 
 HEADER = ",".join(schemas.TRAFFIC_HEADERS)
 CLOCK1 = _dt.datetime(2024, 2, 1, tzinfo=_dt.timezone.utc)
@@ -166,3 +167,13 @@ def test_silver_remembers_keys_not_whole_rows(spark, env):
     remembered = spark.read.format("statestore").load(e.checkpoint("silver", "silver_traffic"))
     assert remembered.select("key.*").dtypes == [("_key", "bigint"), ("_check", "bigint")]
     assert remembered.count() == 4
+
+
+def test_state_rows_are_counted_only_if_asked(spark):
+    spark.conf.unset(state.ROW_COUNTS)
+    state.prefer_rocksdb(spark)
+    assert spark.conf.get(state.ROW_COUNTS) == "false"
+    spark.conf.set(state.ROW_COUNTS, "true")
+    state.prefer_rocksdb(spark)
+    assert spark.conf.get(state.ROW_COUNTS) == "true"
+    spark.conf.unset(state.ROW_COUNTS)
