@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise import schemas, tables_dir, workspace
-from lanewise.functions import traffic
+from lanewise.functions import cleaning, traffic
 from lanewise.operators import clustering
 from lanewise.plans import medallion
 
@@ -28,11 +29,14 @@ def file_count(rows: DataFrame) -> int:
 def clustered_gold_from_landed(landed: DataFrame) -> DataFrame:
     """Gold traffic of one load in its layout: landed rows are shuffled once, for dropping repeats and for the layout.
 
-    Filling and the measures come after it, row by row, so they leave rows where they are.
+    Sites and years are filled before it, since lookups see them so; ``_missing`` still tells such rows from those
+    that hold a 0.  The rest is filled and counted after it, row by row, which leaves rows where they are.
     """
     clock = workspace.utc_now()
-    rows = landed.select(schemas.TRAFFIC_COLUMNS)
-    bronze = traffic.stamp(clustering.clustered(rows, *LOOKED_UP, file_count(rows), distinct=True), "Extract_Time", clock)
+    missing = F.array(*[F.col(c).isNull() for c in LOOKED_UP])
+    rows = cleaning.fill_null_numbers(landed.select(*schemas.TRAFFIC_COLUMNS, missing.alias("_missing")), LOOKED_UP)
+    laid_out = clustering.clustered(rows, *LOOKED_UP, file_count(rows), distinct=True).drop("_missing")
+    bronze = traffic.stamp(laid_out, "Extract_Time", clock)
     return medallion.gold_traffic_rows(medallion.filled_counted_stamped(bronze, clock), clock)
 
 

@@ -56,7 +56,8 @@ def test_missing_values_few_rows_and_none(spark):
 
 def test_one_shuffle_lays_landed_rows_out_and_drops_repeats(spark):
     landed = tables_dir.read(spark, data_dir(), "traffic_counts")
-    landed = landed.unionAll(landed.limit(50)).withColumn("Count_point_id", F.expr("nullif(Count_point_id, 1 + Record_ID % 7)"))
+    some = landed.where("Record_ID % 50 = 0")
+    landed = landed.unionAll(some).unionAll(some.withColumn("Year", F.lit(0))).unionAll(some.withColumn("Year", F.lit(None).cast("int")))
     laid_out = clustered_gold.clustered_gold_from_landed(landed)
     assert plan_of(laid_out).split("== Initial Plan ==")[-1].count("Arguments: rangepartitioning") == 1
     assert "hashpartitioning" not in plan_of(laid_out)
