@@ -24,6 +24,8 @@ WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 #: Slots for pieces, and ids remembered by one worker before it starts afresh, which bound its memory.
 SLOTS, REMEMBERED_IDS = 1 << 21, 1 << 23
+#: Bytes of short texts that are looked up together, since array work on one short text is mostly overhead.
+TOGETHER = 1 << 16
 #: Masks that leave the first n of eight bytes.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -94,12 +96,40 @@ class FragmentEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text as unsigned 32-bit integers; none for a missing or empty one."""
-        if not text:
-            return np.zeros(0, "<u4")
-        data = text.encode("utf-8", "replace")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text, as if it were encoded alone."""
+        found = [np.zeros(0, "<u4")] * len(texts)
+        group, length = [], 0
+        for i, text in enumerate(texts):
+            if not text:
+                continue
+            data = text.encode("utf-8", "replace")
+            if len(data) > len(text) and WIDE_SPACE.search(text):
+                found[i], = self.looked_up([data], self.ascii_cuts)
+                continue
+            group.append((i, data))
+            length += len(data)
+            if length >= TOGETHER:
+                self.fill(found, group)
+                group, length = [], 0
+        self.fill(found, group)
+        return found
+
+    def fill(self, found: list[np.ndarray], group: list[tuple[int, bytes]]) -> None:
+        """Put the ids of numbered texts in their places."""
+        if group:
+            for (i, _), ids in zip(group, self.looked_up([data for _, data in group], self.cuts)):
+                found[i] = ids
+
+    def looked_up(self, texts: list[bytes], table: np.ndarray) -> list[np.ndarray]:
+        """The ids of texts that aren't empty, cut at their ends and wherever ``table`` says."""
+        data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
         codes = np.frombuffer(data, np.uint8)
-        table = self.ascii_cuts if len(data) > len(text) and WIDE_SPACE.search(text) else self.cuts
-        cuts = np.flatnonzero(table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]) + 1
+        cut = table[codes[:-1].astype(np.uint16) << 8 | codes[1:]]
+        cut[ends[:-1] - 1] = True
+        cuts = np.flatnonzero(cut) + 1
         begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(data)]])
         size, window = end - begin, eight_bytes(data)
         mask = FIRST_BYTES[np.minimum(size, 8)]
@@ -120,7 +150,7 @@ class FragmentEncoder:
             if self.used + total > len(self.ids):
                 if self.used:
                     self.forget()
-                    return self.encode(text)
+                    return self.looked_up(texts, table)
                 self.ids = np.zeros(2 * total, np.uint32)
             self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
             at = self.used + np.cumsum(sizes) - sizes
@@ -130,8 +160,9 @@ class FragmentEncoder:
                 [head[new].view(np.int64), tail[new].view(np.int64), size[new], starts[new] << 32 | counts[new]])
             # The slot's last piece, as the line above leaves it.
             self.long.update((slots[i], data[begin[i]:end[i]]) for i in new[size[new] > 16].tolist())
-        before = np.cumsum(counts) - counts
-        return self.ids[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+        after = np.cumsum(counts)
+        ids = self.ids[np.repeat(starts - after + counts, counts) + np.arange(after[-1])]
+        return np.split(ids, after[np.searchsorted(end, ends[:-1])])
 
 
 @lru_cache(maxsize=2)

@@ -59,6 +59,23 @@ def test_forced_boundaries_change_no_id(name, text):
     assert codec.encode(text).tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_short_texts_are_looked_up_together(name, monkeypatch):
+    content = fragments.read_tokenizer(tokenizer(name))
+    codec, library = fragments.FragmentEncoder(content), fragments.encoder(content).tokenizer
+    texts = [*odd_texts(), "caf\xe9\xa0 au lait", "b", " b", "<|endoftext|>", "<|endoftext|>"]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    sizes, look_up = [], codec.looked_up
+    monkeypatch.setattr(codec, "looked_up", lambda group, cuts: sizes.append(len(group)) or look_up(group, cuts))
+    for _ in range(2):
+        assert [ids.tolist() for ids in codec.encode_all(texts)] == want
+    assert len(sizes) <= 8 and sum(sizes) == 2 * sum(map(bool, texts))
+    back = bpe.Decoder(content)
+    for ids in [*want, [*range(library.get_vocab_size())], [5, 1 << 20, 6]]:
+        assert back.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert back.decimals(np.array(ids, np.uint32)) == " ".join(map(str, ids))
+
+
 def test_encoding_keeps_other_columns(spark):
     path = tokenizer("byte_bpe_50k.json")
     rows = bpe.encode(table(spark, odd_texts()), path).collect()
